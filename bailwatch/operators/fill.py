@@ -39,6 +39,7 @@ def _as_col(c: Column | str) -> Column:
 def fill_nulls(df: DataFrame, columns: Mapping[str, Column | str], *,
                partition_by: str | Sequence[str], order_by: str,
                direction: str = "forward", inclusive: bool = True,
+               strict: Sequence[str] = (),
                any_in_group: Mapping[str, Column] | None = None,
                bucket_bits: int = DEFAULT_BUCKET_BITS, dedupe: bool = True) -> DataFrame:
     """Add filled copies of ``columns`` (``{output name: source}``).
@@ -46,9 +47,10 @@ def fill_nulls(df: DataFrame, columns: Mapping[str, Column | str], *,
     ``direction='forward'`` takes the last non-null value at or before each
     row in ``order_by`` order; ``'backward'`` the first one at or after it.
     With ``inclusive=False`` the row itself is skipped (strictly before or
-    after). Values never cross ``partition_by`` groups. ``any_in_group`` adds
-    boolean columns that are true on every row of a group in which the
-    condition holds for any row. ``dedupe`` keeps one row per
+    after); ``strict`` names single output columns that skip it. Values never
+    cross ``partition_by`` groups. ``any_in_group`` adds boolean columns that
+    are true on every row of a group in which the condition holds for any
+    row. ``dedupe`` keeps one row per
     ``(partition_by, order_by)``; repeated rows must be identical copies.
     """
     if direction not in ("forward", "backward"):
@@ -66,8 +68,10 @@ def fill_nulls(df: DataFrame, columns: Mapping[str, Column | str], *,
     if dedupe:
         rows = rows.dropDuplicates(parts + [_BUCKET, order_by])
     within = Window.partitionBy(*parts, _BUCKET).orderBy(order.asc() if forward else order.desc())
-    frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    strict = set(strict)
     for name, source in columns.items():
+        own = inclusive and name not in strict
+        frame = within.rowsBetween(Window.unboundedPreceding, 0 if own else -1)
         rows = rows.withColumn(f"_local_{name}", F.last(_as_col(source), ignorenulls=True).over(frame))
 
     # 2. one summary row per bucket: its edge value and its flags.

@@ -79,3 +79,9 @@ typed_i AS (
            j.end_date + CASE WHEN j.type_code IS NOT DISTINCT FROM '4' THEN 913 ELSE -243 END AS notice
     FROM joined_i j LEFT JOIN labels lt ON lt.code = j.type_code
 )
+,
+typed_iw AS (
+    SELECT j.*, COALESCE(lt.label, j.type_code) AS lease_type,
+           j.end_date + CASE WHEN j.type_code IS NOT DISTINCT FROM '4' THEN 913 ELSE -243 END AS notice
+    FROM joined_w j LEFT JOIN labels lt ON lt.code = j.type_code
+)
