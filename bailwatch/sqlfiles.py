@@ -12,6 +12,7 @@ import datetime as dt
 import re
 from pathlib import Path
 
+from bailwatch.functions.html import MESSAGE_PARTS, SUBJECT, TABLE_HEAD, TABLE_TAIL
 from bailwatch.functions.leases import LEASE_TYPE_LABELS
 
 SQL_DIR = Path(__file__).resolve().parent / "plans" / "sql"
@@ -47,7 +48,9 @@ def load_sql(name: str, **params) -> str:
         seen += 1
         if seen > 10:
             raise ValueError(f"fragments of {name} include each other")
-    values = {"lease_type_values": _lease_type_values(), **params}
+    values = {"lease_type_values": _lease_type_values(), "subject": SUBJECT,
+              "table_head": TABLE_HEAD, "table_tail": TABLE_TAIL,
+              **{f"message_part{i}": part for i, part in enumerate(MESSAGE_PARTS)}, **params}
 
     def fill(m: re.Match) -> str:
         key = m.group(1)
