@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from bailwatch.session import ship_package
+
 MISSING_TEXT = "nan"
 """How a missing cell reads once the export is cast to text."""
 
@@ -81,6 +83,7 @@ def tenant_key(c: Column | str) -> Column:
     Spark has no Unicode normalization function, so this runs in an
     Arrow-batched pandas UDF.
     """
+    ship_package()
     return _name_key_udf(_col(c))
 
 
@@ -105,4 +108,5 @@ def _fold_accents_udf(texts: pd.Series) -> pd.Series:
 
 def folded_text(c: Column | str) -> Column:
     """Column form of :func:`fold_accents`."""
+    ship_package()
     return _fold_accents_udf(_col(c))

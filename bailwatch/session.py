@@ -72,3 +72,34 @@ def work_folder(spark: SparkSession, name: str, unique: bool = False) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Functions run on executors (the workbook decoder, pandas UDFs) live in
+    this package; when it is not installed on the cluster, a zip of it is
+    added with ``addPyFile``, once per application, as ``--py-files`` would.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="bailwatch-pkg-")
+    archive = os.path.join(folder, "bailwatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(package.rglob("*")):
+            if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+                z.write(f, f.relative_to(package.parent).as_posix())
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
