@@ -75,8 +75,8 @@ def sheets_reminder_run(spark: SparkSession, tables_dir: str, as_of: dt.date = D
     """Daily run over the sheet tables: write the day's messages to the
     outbox and the skipped portfolios to the report, then return the day's
     messages as stored."""
-    outbox_dir = outbox_dir or work_folder(spark, "outbox")
-    report_dir = report_dir or work_folder(spark, "reports")
+    outbox_dir = outbox_dir or work_folder(spark, "outbox", scope=tables_dir)
+    report_dir = report_dir or work_folder(spark, "reports", scope=tables_dir)
     m, provenance = _inputs(spark, tables_dir, preset)
     day = as_date(as_of)
     outbox.write_report(rejection_report(m, as_of), report_dir)
@@ -92,8 +92,8 @@ def sheets_reminder_run_intended(spark: SparkSession, tables_dir: str,
                                  report_dir: str | None = None) -> DataFrame:
     """The daily sheet run under the intended rules (gated messages)."""
     return sheets_reminder_run(spark, tables_dir, as_of, sender, recipient, "intended",
-                               outbox_dir or work_folder(spark, "outbox_intended"),
-                               report_dir or work_folder(spark, "reports_intended"))
+                               outbox_dir or work_folder(spark, "outbox_intended", scope=tables_dir),
+                               report_dir or work_folder(spark, "reports_intended", scope=tables_dir))
 
 
 def outbox_roundtrip(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -116,7 +116,7 @@ def digest_catch_up(spark: SparkSession, tables_dir: str, first_day: dt.date = D
     a catch-up interrupted and started again ends with the same outbox as
     one uninterrupted run.
     """
-    outbox_dir = outbox_dir or work_folder(spark, f"outbox_catch_up_{preset}")
+    outbox_dir = outbox_dir or work_folder(spark, f"outbox_catch_up_{preset}", scope=tables_dir)
     m, provenance = _inputs(spark, tables_dir, preset)
     first, last = as_date(first_day), as_date(last_day)
     outbox.write_outbox(plan.digest_range(m.joined(), provenance, m.rejected(), first, last, sender,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bailwatch.functions.leases import (AS_WRITTEN, decode_lease_type,
@@ -107,63 +107,134 @@ def sampled_watchlist(joined: DataFrame, as_of: Column, fraction: float = 0.01,
 
 # --------------------------------------------------------------- imputation
 
+# Prior strength of the smoothed code shares: a level's own counts outweigh
+# the overall shares once it holds more than this many coded leases.
+PRIOR_STRENGTH = 20.0
+# Share of the coded leases held out to choose the level.
+VALIDATION_SHARE = 0.2
+
+# Candidate levels, most general first: name and grouping columns.
+LEVELS = (("all leases", ()), ("legal form", ("form",)), ("portfolio", ("portfolio_id",)),
+          ("portfolio and legal form", ("portfolio_id", "form")))
+
+
 def legal_form(tenant: Column) -> Column:
     """First word of the tenant's key (SCI, SARL, M., Mme, ...), a proxy for
     the kind of party."""
     return F.split(tenant_key(tenant), " ").getItem(0)
 
 
-def impute_lease_types(leases: DataFrame, min_support: int = 3) -> DataFrame:
+def with_form(leases: DataFrame) -> DataFrame:
+    return leases.withColumn("form", F.coalesce(legal_form(F.col("tenant")), F.lit("")))
+
+
+def _code_order(code: Column) -> Column:
+    """Tie-break between equally likely codes: the smallest code wins."""
+    return -F.ascii(code)
+
+
+def overall_shares(train: DataFrame) -> DataFrame:
+    """``(type_code, share)`` over all coded leases: at most one row per
+    known code (18), so it is safe to broadcast."""
+    counts = train.groupBy("type_code").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select("type_code", (F.col("_n") / F.sum("_n").over(Window.partitionBy()))
+                         .alias("share"))
+
+
+def top_code(shares: DataFrame) -> tuple[str | None, float]:
+    """The overall most common code and its share (one row to the driver)."""
+    row = shares.select(F.max_by("type_code", F.struct("share", _code_order(F.col("type_code"))))
+                        .alias("code"), F.max("share").alias("share")).first()
+    return row["code"], float(row["share"] or 0.0)
+
+
+def level_best(train: DataFrame, shares: DataFrame, keys: tuple[str, ...],
+               top: tuple[str | None, float], prior: float = PRIOR_STRENGTH) -> DataFrame:
+    """Per key of a level: the code with the largest smoothed share
+    ``(n_code + prior * share) / (n + prior)`` and that share.
+
+    A code the key never saw scores ``prior * share / (n + prior)``, highest
+    for the overall top code, so the candidates are the key's own codes
+    plus that one.
+    """
+    top_code_, top_share = top
+    counts = train.groupBy(*keys, "type_code").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    scored = (counts.join(F.broadcast(shares), "type_code")
+              .join(totals, list(keys))
+              .withColumn("_score", (F.col("_n") + F.lit(prior) * F.col("share"))
+                          / (F.col("_total") + F.lit(prior))))
+    best = scored.groupBy(*keys).agg(
+        F.max_by(F.struct("type_code", "_score"),
+                 F.struct("_score", _code_order(F.col("type_code")))).alias("_b"),
+        F.first("_total").alias("_total"))
+    unseen = F.lit(prior * top_share) / (F.col("_total") + F.lit(prior))
+    take_top = (unseen > F.col("_b._score")) | (
+        (unseen == F.col("_b._score")) & (F.lit(top_code_) < F.col("_b.type_code")))
+    return best.select(*keys,
+                       F.when(take_top, F.lit(top_code_)).otherwise(F.col("_b.type_code"))
+                       .alias("code"),
+                       F.when(take_top, unseen).otherwise(F.col("_b._score")).alias("confidence"))
+
+
+def apply_level(targets: DataFrame, train: DataFrame, shares: DataFrame,
+                keys: tuple[str, ...]) -> DataFrame:
+    """``targets`` with the ``code`` and ``confidence`` of one level; a key
+    the training leases never saw gets the overall top code."""
+    top = top_code(shares)
+    if keys:
+        best = level_best(train, shares, keys, top)
+        out = salted_join(targets, best, list(keys), "left", salt_from=["portfolio_id", "row_no"])
+    else:
+        out = targets.withColumn("code", F.lit(None).cast("string")).withColumn(
+            "confidence", F.lit(None).cast("double"))
+    return (out.withColumn("code", F.coalesce(F.col("code"), F.lit(top[0])))
+            .withColumn("confidence", F.coalesce(F.col("confidence"), F.lit(top[1]))))
+
+
+def choose_level(known: DataFrame, share: float = VALIDATION_SHARE) -> tuple[str, tuple[str, ...]]:
+    """The level whose suggestions are right most often on coded leases held
+    out by a hash of their position; ties go to the more general level. One
+    small aggregate per level reaches the driver."""
+    held = hash_uniform(17, "portfolio_id", "row_no") < F.lit(share)
+    train, valid = known.where(~held), known.where(held)
+    shares = overall_shares(train)
+    scores = []
+    for name, keys in LEVELS:
+        scored = apply_level(valid, train, shares, keys)
+        hits = scored.agg(F.count_if(F.col("code") == F.col("type_code")).alias("hits")).first()
+        scores.append((hits["hits"] or 0, name, keys))
+    best = max(scores, key=lambda s: s[0])
+    return best[1], best[2]
+
+
+def impute_lease_types(leases: DataFrame) -> DataFrame:
     """Suggest a code for leases whose code is missing or unknown.
 
-    Learned from leases with known codes: the most frequent code among
-    leases of the same portfolio and legal form, else of the same legal form
-    in any portfolio, else of the portfolio, else overall. A level is used
-    when it holds at least ``min_support`` known leases. ``confidence`` is
-    the share of the suggested code at that level.
+    Learned from leases with known codes: each candidate level (all leases,
+    legal form, portfolio, portfolio and legal form) predicts the code with
+    the highest smoothed share at the lease's key; the level that is right
+    most often on held-out coded leases is refitted on all coded leases and
+    applied. ``confidence`` is the smoothed share of the suggested code.
     """
-    known = leases.where(is_known_code("type_code"))
-    unknown = leases.where(~is_known_code("type_code"))
-    return suggest_types(known, unknown, min_support)
-
-
-def suggest_types(train: DataFrame, targets: DataFrame, min_support: int = 3) -> DataFrame:
-    """Suggested codes for ``targets`` from the coded leases of ``train``
-    (see :func:`impute_lease_types`); used alone to measure accuracy on
-    held-out leases."""
-    def with_form(df: DataFrame) -> DataFrame:
-        return df.withColumn("form", F.coalesce(legal_form(F.col("tenant")), F.lit("")))
-
-    known = with_form(train)
-    unknown = with_form(targets)
-
-    def best(keys: list[str], level: str) -> DataFrame:
-        counts = known.groupBy(*keys, "type_code").agg(F.count(F.lit(1)).alias("_n"))
-        ranked = counts.groupBy(*keys).agg(
-            F.max_by("type_code", F.struct(F.col("_n"), -F.ascii("type_code"))).alias(f"code_{level}"),
-            F.max("_n").alias(f"top_{level}"), F.sum("_n").alias(f"n_{level}"))
-        return ranked.where(F.col(f"n_{level}") >= min_support)
-
-    pf = best(["portfolio_id", "form"], "pf")
-    fo = best(["form"], "f")
-    po = best(["portfolio_id"], "p")
-    al = best([], "a")
-    out = salted_join(unknown, pf, ["portfolio_id", "form"], "left", salt_from=["row_no"])
-    out = out.join(fo, ["form"], "left")
-    out = salted_join(out, po, ["portfolio_id"], "left", salt_from=["row_no"])
-    # the overall level is one row: broadcast it on a constant key
-    out = out.withColumn("_one", F.lit(1)).join(
-        F.broadcast(al.withColumn("_one", F.lit(1))), "_one", "left").drop("_one")
-    levels = [("pf", "portfolio and legal form"), ("f", "legal form"), ("p", "portfolio"),
-              ("a", "all leases")]
-    code = F.coalesce(*[F.col(f"code_{lv}") for lv, _ in levels])
-    basis = F.coalesce(*[F.when(F.col(f"code_{lv}").isNotNull(), F.lit(name))
-                         for lv, name in levels])
-    conf = F.coalesce(*[F.col(f"top_{lv}") / F.col(f"n_{lv}") for lv, _ in levels])
+    coded = with_form(leases)
+    known = coded.where(is_known_code("type_code"))
+    unknown = coded.where(~is_known_code("type_code"))
+    name, keys = choose_level(known)
+    return suggest_types(known, unknown, keys, name)
+
+
+def suggest_types(train: DataFrame, targets: DataFrame, keys: tuple[str, ...] = ("form",),
+                  basis: str = "legal form") -> DataFrame:
+    """Suggested codes for ``targets`` from the coded leases of ``train`` at
+    one level (see :func:`impute_lease_types`)."""
+    train, targets = with_form(train.drop("form")), with_form(targets.drop("form"))
+    out = apply_level(targets, train, overall_shares(train), keys)
     return out.select("portfolio_id", "row_no", "mandate_id", "tenant", "type_code",
-                      code.alias("suggested_code"),
-                      decode_lease_type(code).alias("suggested_type"),
-                      conf.cast("double").alias("confidence"), basis.alias("basis"))
+                      F.col("code").alias("suggested_code"),
+                      decode_lease_type(F.col("code")).alias("suggested_type"),
+                      F.col("confidence").cast("double").alias("confidence"),
+                      F.lit(basis).alias("basis"))
 
 
 # --------------------------------------------------------------- addresses

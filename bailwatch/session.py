@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -61,10 +62,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def work_folder(spark: SparkSession, name: str, unique: bool = False) -> str:
-    """A folder under the checkpoint root; ``unique`` adds a per-run suffix."""
+def work_folder(spark: SparkSession, name: str, unique: bool = False,
+                scope: str | None = None) -> str:
+    """A folder under the checkpoint root; ``scope`` (such as the input
+    folder) gives each input its own sub-folder, so runs over different
+    table sets never share an outbox; ``unique`` adds a per-run suffix."""
     root = checkpoint_root(spark).rstrip("/")
     path = f"{root}/{name}"
+    if scope is not None:
+        path = f"{path}/{hashlib.sha1(scope.encode('utf-8')).hexdigest()[:16]}"
     if unique:
         path = f"{path}/{uuid.uuid4().hex}"
     if path.startswith("file:"):
