@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bailwatch.functions.dates import as_date
 from bailwatch.jobs import DEFAULT_AS_OF
 from bailwatch.jobs.leases import model
-from bailwatch.operators.components import component_sizes, connected_components
+from bailwatch.operators.components import connected_components
 from bailwatch.plans import analytics as plan
 
 DEFAULT_TOP_K = 20
@@ -67,22 +67,28 @@ def lease_link_groups(leases: DataFrame) -> DataFrame:
     """``(portfolio_id, row_no, group_portfolio_id, group_row_no,
     group_size)``: a lease is linked to the leases of its mandate and to
     those of its tenant key in any portfolio; groups are the connected
-    components, named by their smallest ``(portfolio_id, row_no)``."""
-    node = F.struct("portfolio_id", "row_no")
-    keyed = leases.select(node.alias("node"), "portfolio_id", "mandate_id", "tenant")
-    by_mandate = keyed.where(F.col("mandate_id").isNotNull()).select(
-        "node", F.struct(F.lit("m").alias("kind"), F.col("portfolio_id").alias("scope"),
-                         F.col("mandate_id").alias("value")).alias("key"))
-    by_tenant = plan.with_tenant_key(keyed).select(
-        "node", F.struct(F.lit("t").alias("kind"), F.lit(None).cast("string").alias("scope"),
-                         F.col("tenant_key").alias("value")).alias("key"))
-    labels = connected_components(keyed.select("node"), by_mandate.unionByName(by_tenant))
-    sized = component_sizes(labels)
-    return sized.select(F.col("node.portfolio_id").alias("portfolio_id"),
-                        F.col("node.row_no").alias("row_no"),
-                        F.col("label.portfolio_id").alias("group_portfolio_id"),
-                        F.col("label.row_no").alias("group_row_no"),
-                        F.col("group_size"))
+    components, named by their smallest ``(portfolio_id, row_no)``.
+
+    The leases of one mandate always share a group, so the components are
+    found over mandates, linked through the tenant keys of their leases;
+    that graph is smaller than the lease table. A lease without a mandate
+    stands for itself.
+    """
+    lease = F.struct("portfolio_id", "row_no")
+    own = F.when(F.col("mandate_id").isNull(), lease)
+    unit = F.struct(F.col("portfolio_id").alias("p"), F.col("mandate_id").alias("m"),
+                    own.alias("lease"))
+    units = leases.select("portfolio_id", "row_no", "tenant", unit.alias("unit"))
+    tenants = plan.with_tenant_key(units).select("unit", F.col("tenant_key").alias("key"))
+    labels = connected_components(units.select(F.col("unit").alias("node")),
+                                  tenants.select(F.col("unit").alias("node"), "key"))
+    labelled = units.join(labels, units["unit"] == labels["node"]).select(
+        "portfolio_id", "row_no", "label")
+    groups = labelled.groupBy("label").agg(F.min(lease).alias("_first"),
+                                           F.count(F.lit(1)).alias("group_size"))
+    return labelled.join(groups, "label").select(
+        "portfolio_id", "row_no", F.col("_first.portfolio_id").alias("group_portfolio_id"),
+        F.col("_first.row_no").alias("group_row_no"), "group_size")
 
 
 def lease_type_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """Connected components of nodes linked through shared keys.
 
-Nodes belong to keys (a lease to its mandate and to its tenant); two nodes
-sharing a key are linked. Each round lowers every node's label to the
-smallest label found through its keys, then jumps each label to its own
-label's label, which halves long chains; labels only decrease and stay
-inside their component, so the fixed point labels every node with its
-component's smallest node. Each round is a few aggregations and joins of
-the membership table, and the label table is checkpointed to the session's
-checkpoint folder so lineage stays one round long and a lost executor
-recomputes at most one round.
+Nodes belong to keys (a mandate to each tenant among its leases); two nodes
+sharing a key are linked. Nodes first get dense long ids, materialised once,
+so every round joins and compares longs. Each round lowers every node's
+label to the smallest label found through its keys, then jumps each label
+to its own label's label, which halves long chains; labels only decrease
+and stay inside their component, so the fixed point gives each component
+one label. Each round is two aggregations and three joins; its result,
+with a flag per node telling whether the label moved, is checkpointed to
+the session's checkpoint folder, so lineage stays one round long, a lost
+executor recomputes at most one round, and the stop test is a scan of the
+checkpoint.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,39 +24,41 @@ from bailwatch.session import checkpoint_root
 
 DEFAULT_MAX_ROUNDS = 64
 
+_log = logging.getLogger(__name__)
+
 
 def connected_components(nodes: DataFrame, members: DataFrame, node: str = "node",
                          key: str = "key", max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """``(node, label)`` for every row of ``nodes``.
+    """``(node, label)`` for every distinct node of ``nodes``: two nodes get
+    the same long ``label`` exactly when a chain of shared keys links them.
 
-    ``nodes`` has one row per node in column ``node`` (any orderable type,
-    structs included); ``members`` has ``(node, key)`` rows. A node without
-    keys is its own component. Raises if ``max_rounds`` rounds do not reach
-    the fixed point.
+    ``nodes`` has the nodes in column ``node`` (any type); ``members`` has
+    ``(node, key)`` rows. A node without keys is its own component. Raises
+    if ``max_rounds`` rounds do not reach the fixed point.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    links = members.select(F.col(node).alias("_n"), F.col(key).alias("_k")).distinct()
-    labels = nodes.select(F.col(node).alias("_n"), F.col(node).alias("_l")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = (links.join(labels, "_n").groupBy("_k").agg(F.min("_l").alias("_kl")))
+    checkpoint_root(nodes.sparkSession)
+    ids = (nodes.select(F.col(node).alias("_node")).distinct()
+           .withColumn("_n", F.monotonically_increasing_id())
+           .checkpoint(eager=True))
+    # the membership table is read by every round: materialise it once
+    links = (members.select(F.col(node).alias("_node"), F.col(key).alias("_k")).distinct()
+             .join(ids, "_node").select("_n", "_k")
+             .checkpoint(eager=True))
+    labels = ids.select("_n", F.col("_n").alias("_l"))
+    for rounds in range(1, max_rounds + 1):
+        key_min = links.join(labels, "_n").groupBy("_k").agg(F.min("_l").alias("_kl"))
         reach = links.join(key_min, "_k").groupBy("_n").agg(F.min("_kl").alias("_c"))
         lowered = labels.join(reach, "_n", "left").select(
-            "_n", F.least(F.col("_l"), F.coalesce(F.col("_c"), F.col("_l"))).alias("_l"))
+            "_n", F.least(F.col("_l"), F.coalesce(F.col("_c"), F.col("_l"))).alias("_l"),
+            F.col("_l").alias("_old"))
         target = lowered.select(F.col("_n").alias("_t"), F.col("_l").alias("_tl"))
+        new_label = F.least(F.col("_l"), F.coalesce(F.col("_tl"), F.col("_l")))
         jumped = (lowered.join(target, lowered["_l"] == target["_t"], "left")
-                  .select("_n", F.least(F.col("_l"), F.coalesce(F.col("_tl"), F.col("_l")))
-                          .alias("_l"))
+                  .select("_n", new_label.alias("_l"), (new_label < F.col("_old")).alias("_moved"))
                   .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("_l", "_old"), "_n")
-                   .where(F.col("_l") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("_n").alias(node), F.col("_l").alias("label"))
+        labels = jumped.select("_n", "_l")
+        if jumped.where("_moved").limit(1).count() == 0:
+            _log.info("connected components settled after %d rounds", rounds)
+            return (ids.join(labels, "_n")
+                    .select(F.col("_node").alias(node), F.col("_l").alias("label")))
     raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-
-
-def component_sizes(labelled: DataFrame, label: str = "label") -> DataFrame:
-    """Members per component, joined back onto each node."""
-    sizes = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("group_size"))
-    return labelled.join(sizes, label)

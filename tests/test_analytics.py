@@ -88,8 +88,10 @@ def test_link_groups_follow_long_chains(spark):
 def test_components_of_isolated_nodes(spark):
     nodes = spark.createDataFrame([(i,) for i in range(5)], "node int")
     members = spark.createDataFrame([(1, "a"), (3, "a")], "node int, key string")
-    got = {(r.node, r.label) for r in connected_components(nodes, members).collect()}
-    assert got == {(0, 0), (1, 1), (2, 2), (3, 1), (4, 4)}
+    label = {r.node: r.label for r in connected_components(nodes, members).collect()}
+    assert set(label) == {0, 1, 2, 3, 4}
+    assert label[1] == label[3]
+    assert len({label[0], label[1], label[2], label[4]}) == 4
 
 
 # ------------------------------------------------------------ sketches
