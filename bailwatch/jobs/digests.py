@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bailwatch.functions.dates import as_date
+from bailwatch.functions.html import MESSAGE_PARTS
 from bailwatch.functions.leases import preset as to_preset
 from bailwatch.jobs import (DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, DEFAULT_RECIPIENT,
                            DEFAULT_SENDER)
@@ -123,3 +124,13 @@ def digest_catch_up(spark: SparkSession, tables_dir: str, first_day: dt.date = D
                                           recipient, m.preset), outbox_dir)
     stored = outbox.read_outbox(spark, outbox_dir)
     return stored.where((F.col("as_of") >= first) & (F.col("as_of") <= last))
+
+
+def digest_template(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                    parts: tuple[str, ...] = MESSAGE_PARTS) -> DataFrame:
+    """The message text of each kept portfolio on ``as_of``, with the wording
+    ``parts`` around its due table, watchlist table and source note."""
+    m, provenance = _inputs(spark, tables_dir, "as_written")
+    out = plan.digest(m.joined(), provenance, m.rejected(), as_date(as_of), DEFAULT_SENDER,
+                      DEFAULT_RECIPIENT, m.preset, parts)
+    return out.select("portfolio_id", "as_of", "text_body", "has_due")

@@ -11,7 +11,7 @@ from bailwatch.functions import dates
 from bailwatch.functions.dates import (as_date, format_dash, format_slash, is_valid_day_first,
                                        parse_day_first)
 from bailwatch.functions.leases import decode_lease_type as decode_code
-from bailwatch.functions.leases import due_by_code, is_commercial, notice_date
+from bailwatch.functions.leases import ADDRESS_NOISE_AS_WRITTEN, due_by_code, is_commercial, notice_date
 from bailwatch.functions.text import cast_to_text as text_or_nan
 from bailwatch.jobs import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from bailwatch.plans import audits, calendar
@@ -228,3 +228,36 @@ def notice_backlog_age(spark: SparkSession, tables_dir: str,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Watchlist leases bucketed by days past their notice date."""
     return calendar.notice_backlog_age(_model(spark, tables_dir).joined(), as_date(as_of))
+
+
+# ------------------------------------------------------------ address steps
+
+def pair_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address rows as (mandate cell, line) pairs once noise is nulled and
+    rows without a line are dropped, copies collapsed."""
+    sheet = _tables(spark, tables_dir).address_sheet.dropDuplicates(["portfolio_id", "row_no"])
+    return (plan.null_noise_cells(sheet, ADDRESS_NOISE_AS_WRITTEN)
+            .where(F.col("c6").isNotNull()))
+
+
+def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address lines with their carried-down mandate; lines before the first
+    mandate, which have none, are dropped."""
+    return plan.keyed_address_lines(_tables(spark, tables_dir).address_sheet)
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined leases reduced to the displayed columns, in display order,
+    with the raw type code."""
+    joined = _model(spark, tables_dir).joined()
+    return joined.select("portfolio_id", "mandate_id", "type_code", "tenant", "address",
+                         "end_date")
+
+
+def as_of_calendar(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The run day of every portfolio, its day of month and whether it is the
+    first of the month (the day the intended rules always send)."""
+    day = as_date(as_of)
+    return _tables(spark, tables_dir).provenance.select(
+        "portfolio_id", day.alias("as_of"), F.dayofmonth(day).alias("day_of_month"),
+        (F.dayofmonth(day) == 1).alias("is_first_of_month"))

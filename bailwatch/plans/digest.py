@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bailwatch.functions.dates import format_dash, format_iso, format_slash
-from bailwatch.functions.html import SUBJECT, message_body, table_row, wrap_table
+from bailwatch.functions.html import MESSAGE_PARTS, SUBJECT, message_body, table_row, wrap_table
 from bailwatch.functions.leases import (AS_WRITTEN, Preset, lease_type, notice_date, on_watchlist,
                                         preset as to_preset)
 from bailwatch.operators.ordering import chunked_concat
@@ -97,14 +97,14 @@ def portfolio_days(provenance: DataFrame, rejected: DataFrame, as_of: Column | N
 
 
 def messages(tables: DataFrame, portfolios: DataFrame, sender: str, recipient: str,
-             p: Preset | str = AS_WRITTEN) -> DataFrame:
+             p: Preset | str = AS_WRITTEN, parts: tuple[str, ...] = MESSAGE_PARTS) -> DataFrame:
     """The outbox rows: one message per portfolio and day, gated by the
     preset's send rule (as written, always sent)."""
     p = to_preset(p)
     joined = portfolios.join(tables, KEYS, "left")
     has_due = F.coalesce(F.col("n_due"), F.lit(0)) > 0
     html = message_body(wrap_table(F.col("due_body")), wrap_table(F.col("watch_body")),
-                        F.col("source_path"), format_slash("source_date"))
+                        F.col("source_path"), format_slash("source_date"), parts)
     out = joined.select(
         "portfolio_id", "as_of", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
         F.lit(SUBJECT).alias("subject"), html.alias("text_body"), html.alias("html_body"),
@@ -118,11 +118,12 @@ def send_rule(as_of: Column, has_due: Column, always: bool) -> Column:
 
 
 def digest(joined: DataFrame, provenance: DataFrame, rejected: DataFrame, as_of: Column,
-           sender: str, recipient: str, p: Preset | str = AS_WRITTEN) -> DataFrame:
-    """The messages of one day."""
+           sender: str, recipient: str, p: Preset | str = AS_WRITTEN,
+           parts: tuple[str, ...] = MESSAGE_PARTS) -> DataFrame:
+    """The messages of one day; ``parts`` is the wording around the tables."""
     tables = rendered_tables(day_entries(joined, as_of, p))
     return messages(tables, portfolio_days(provenance, rejected, as_of=as_of), sender, recipient,
-                    p).select(*MESSAGE_COLUMNS)
+                    p, parts).select(*MESSAGE_COLUMNS)
 
 
 def digest_range(joined: DataFrame, provenance: DataFrame, rejected: DataFrame, first_day: Column,
