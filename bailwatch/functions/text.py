@@ -6,7 +6,7 @@ import unicodedata
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -81,12 +81,39 @@ def tenant_key(c: Column | str) -> Column:
     """Column form of :func:`name_key`.
 
     Spark has no Unicode normalization function, so this runs in an
-    Arrow-batched pandas UDF.
+    Arrow-batched pandas UDF; :func:`with_name_key` keeps most rows on the
+    JVM.
     """
     ship_package()
     return _name_key_udf(_col(c))
 
 
+# Characters Python's str.split() treats as white space, within Latin-1.
+LATIN1_SPACE_RUN = r"[\t\n\x0B\x0C\r\x1C-\x1F \x85\xA0]+"
+BEYOND_LATIN1 = r"[^\x00-\xFF]"
+
+
+def latin1_name_key(c: Column | str) -> Column:
+    """:func:`name_key` for text made of Latin-1 characters only, with
+    built-in functions: such text is already in NFC (combining marks lie
+    beyond Latin-1), and its lower case is the same in Java and Python."""
+    return F.lower(F.trim(F.regexp_replace(_col(c), LATIN1_SPACE_RUN, " ")))
+
+
+def with_name_key(df: DataFrame, source: str, key: str) -> DataFrame:
+    """``df`` with column ``key`` = :func:`name_key` of column ``source``.
+
+    Rows whose text is all Latin-1 (and null rows) are keyed by built-in
+    expressions inside whole-stage code generation; only the others, such
+    as text with decomposed accents, pass through the pandas UDF. The two
+    row sets are unioned, so no row moves between tasks.
+    """
+    plain = F.coalesce(~F.col(source).rlike(BEYOND_LATIN1), F.lit(True))
+    jvm = df.where(plain).withColumn(key, latin1_name_key(source))
+    python = df.where(~plain).withColumn(key, tenant_key(source))
+    return jvm.unionByName(python)
+
+
 def fold_accents(text: str | None) -> str | None:
     """Lower-case text without accents or punctuation, white space single."""
     if text is None:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from bailwatch.functions.leases import (AS_WRITTEN, decode_lease_type,
                                         is_known_code, lease_type, on_watchlist)
-from bailwatch.functions.text import folded_text, tenant_key
+from bailwatch.functions.text import folded_text, with_name_key
 from bailwatch.operators.joins import salted_join
 from bailwatch.operators.ordering import top_k
+from bailwatch.session import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch: 2% keeps 95% of
 # estimates within about 4% at ~3 KB of state per group.
@@ -34,7 +35,8 @@ def top_portfolios_by_watchlist(watchlist: DataFrame, k: int = 20) -> DataFrame:
 
 
 def with_tenant_key(leases: DataFrame) -> DataFrame:
-    return leases.where(F.col("tenant").isNotNull()).withColumn("tenant_key", tenant_key("tenant"))
+    """Leases naming a tenant, with its ``tenant_key``."""
+    return with_name_key(leases.where(F.col("tenant").isNotNull()), "tenant", "tenant_key")
 
 
 def watch_flags(leases: DataFrame, book: DataFrame, as_of: Column) -> DataFrame:
@@ -69,9 +71,9 @@ def tenant_name_variants(leases: DataFrame) -> DataFrame:
 def approx_distinct_tenants(leases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct tenant keys per portfolio (HyperLogLog++ sketch,
     merged map-side, so a large portfolio costs one small sketch per task)."""
-    key = F.when(F.col("tenant").isNotNull(), tenant_key("tenant"))
-    return leases.groupBy("portfolio_id").agg(
-        F.approx_count_distinct(key, rsd).cast("bigint").alias("n_tenants"))
+    keyed = with_name_key(leases.select("portfolio_id", "tenant"), "tenant", "_key")
+    return keyed.groupBy("portfolio_id").agg(
+        F.approx_count_distinct("_key", rsd).cast("bigint").alias("n_tenants"))
 
 
 def approx_days_to_end_quantiles(leases: DataFrame, as_of: Column,
@@ -118,14 +120,12 @@ LEVELS = (("all leases", ()), ("legal form", ("form",)), ("portfolio", ("portfol
           ("portfolio and legal form", ("portfolio_id", "form")))
 
 
-def legal_form(tenant: Column) -> Column:
-    """First word of the tenant's key (SCI, SARL, M., Mme, ...), a proxy for
-    the kind of party."""
-    return F.split(tenant_key(tenant), " ").getItem(0)
-
-
 def with_form(leases: DataFrame) -> DataFrame:
-    return leases.withColumn("form", F.coalesce(legal_form(F.col("tenant")), F.lit("")))
+    """Leases with ``form``: the first word of the tenant's key (SCI, SARL,
+    M., Mme, ...), a proxy for the kind of party; empty without a tenant."""
+    keyed = with_name_key(leases, "tenant", "_key")
+    form = F.coalesce(F.split(F.col("_key"), " ").getItem(0), F.lit(""))
+    return keyed.withColumn("form", form).drop("_key")
 
 
 def _code_order(code: Column) -> Column:
@@ -217,7 +217,9 @@ def impute_lease_types(leases: DataFrame) -> DataFrame:
     most often on held-out coded leases is refitted on all coded leases and
     applied. ``confidence`` is the smoothed share of the suggested code.
     """
-    coded = with_form(leases)
+    # several passes read the coded leases: materialise them once
+    checkpoint_root(leases.sparkSession)
+    coded = with_form(leases).checkpoint(eager=True)
     known = coded.where(is_known_code("type_code"))
     unknown = coded.where(~is_known_code("type_code"))
     name, keys = choose_level(known)
@@ -228,7 +230,7 @@ def suggest_types(train: DataFrame, targets: DataFrame, keys: tuple[str, ...] =
                   basis: str = "legal form") -> DataFrame:
     """Suggested codes for ``targets`` from the coded leases of ``train`` at
     one level (see :func:`impute_lease_types`)."""
-    train, targets = with_form(train.drop("form")), with_form(targets.drop("form"))
+    train, targets = (df if "form" in df.columns else with_form(df) for df in (train, targets))
     out = apply_level(targets, train, overall_shares(train), keys)
     return out.select("portfolio_id", "row_no", "mandate_id", "tenant", "type_code",
                       F.col("code").alias("suggested_code"),
