@@ -230,6 +230,14 @@ def notice_backlog_age(spark: SparkSession, tables_dir: str,
     return calendar.notice_backlog_age(_model(spark, tables_dir).joined(), as_date(as_of))
 
 
+def notice_month_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                          months: int = 12) -> DataFrame:
+    """Notice dates of the coming ``months`` months, counted per portfolio
+    and month."""
+    return calendar.notice_month_forecast(_model(spark, tables_dir).joined(), as_date(as_of),
+                                          months)
+
+
 # ------------------------------------------------------------ address steps
 
 def pair_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
