@@ -136,7 +136,8 @@ def _code_order(code: Column) -> Column:
 def overall_shares(train: DataFrame) -> DataFrame:
     """``(type_code, share)`` over all coded leases: at most one row per
     known code (18), so it is safe to broadcast."""
-    counts = train.groupBy("type_code").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (train.where(is_known_code("type_code"))
+              .groupBy("type_code").agg(F.count(F.lit(1)).alias("_n")))
     return counts.select("type_code", (F.col("_n") / F.sum("_n").over(Window.partitionBy()))
                          .alias("share"))
 
