@@ -61,22 +61,32 @@ def range_entries(joined: DataFrame, first_day: Column, last_day: Column,
     tagged = F.concat(
         F.transform(watch_days, lambda d: F.struct(d.alias("as_of"), F.lit("watch").alias("kind"))),
         F.transform(due_days_in, lambda d: F.struct(d.alias("as_of"), F.lit("due").alias("kind"))))
-    exploded = joined.select("*", F.inline(tagged))
+    # each lease's two table rows are rendered once, before the days fan out
+    typed = joined.withColumn("lease_type", lease_type("type_code", p))
+    rendered = typed.select("*", _table_row(F.lit("watch")).alias("_tr_watch"),
+                            _table_row(F.lit("due")).alias("_tr_due"))
+    exploded = rendered.select("*", F.inline(tagged))
     due_ok = (F.col("kind") != "due") | due_condition(p, F.col("as_of"))
+    tr = F.when(F.col("kind") == "due", F.col("_tr_due")).otherwise(F.col("_tr_watch"))
     return (exploded.where(due_ok)
-            .select("as_of", "portfolio_id", "kind", "mandate_id",
-                    lease_type("type_code", p).alias("lease_type"), "tenant", "address",
-                    "end_date"))
+            .select("as_of", "portfolio_id", "kind", "mandate_id", "lease_type", "tenant",
+                    "address", "end_date", tr.alias("_tr")))
+
+
+def _table_row(kind: Column) -> Column:
+    """A lease's table row; due tables show the end date as yyyy-MM-dd,
+    the watchlist as dd-MM-yyyy."""
+    date_text = F.when(kind == "due", format_iso("end_date")).otherwise(format_dash("end_date"))
+    return table_row(F.col("mandate_id"), F.col("lease_type"), F.col("tenant"), F.col("address"),
+                     date_text)
 
 
 def rendered_tables(entries: DataFrame) -> DataFrame:
     """Per ``(as_of, portfolio_id)``: the due and watch table bodies and
     their row counts. Due dates show as yyyy-MM-dd, watchlist dates as
     dd-MM-yyyy."""
-    date_text = F.when(F.col("kind") == "due", format_iso("end_date")).otherwise(
-        format_dash("end_date"))
-    rows = entries.withColumn("_tr", table_row(F.col("mandate_id"), F.col("lease_type"),
-                                               F.col("tenant"), F.col("address"), date_text))
+    rows = entries if "_tr" in entries.columns else entries.withColumn(
+        "_tr", _table_row(F.col("kind")))
     bodies = chunked_concat(rows, KEYS + ["kind"], "_tr", "end_date", TIE_BREAK, alias="_body",
                             count_alias="_n")
     is_due = F.col("kind") == "due"
