@@ -25,15 +25,32 @@ def _order_sql(cols: Sequence[str], descending: bool = False) -> str:
 
 def ordered_concat(df: DataFrame, group_by: Sequence[str], value: str, order_by: Sequence[str],
                    sep: str = " ", alias: str | None = None, count_alias: str | None = None,
-                   descending: bool = False) -> DataFrame:
+                   descending: bool = False, bucket_bits: int | None = None) -> DataFrame:
     """One row per group: ``value`` joined by ``sep`` in ``order_by`` order.
 
-    Nulls are skipped; equal values are kept. Partial aggregation runs before
-    the shuffle.
+    Nulls are skipped; equal values are kept. With ``bucket_bits`` (and one
+    ascending integer ``order_by`` column, such as a row number) the group
+    is cut into ranges of ``2**bucket_bits`` positions: each range is joined
+    on its own, and only the range texts, in range order, meet in the final
+    step, so a huge group is not sorted in one task.
     """
     sep_sql = "'" + sep.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    name = alias or value
+    if bucket_bits is not None:
+        if len(order_by) != 1 or descending:
+            raise ValueError("bucketed concatenation orders by one ascending integer column")
+        keys = list(group_by)
+        bucket = F.shiftright(F.col(order_by[0]), bucket_bits).alias("_range")
+        ranges = df.groupBy(*keys, bucket).agg(
+            F.expr(f"listagg({_quote(value)}, {sep_sql}) WITHIN GROUP "
+                   f"(ORDER BY {_order_sql(order_by)})").alias("_chunk"),
+            F.count(F.col(value)).alias("_n"))
+        aggs = [F.expr(f"listagg(_chunk, {sep_sql}) WITHIN GROUP (ORDER BY _range)").alias(name)]
+        if count_alias:
+            aggs.append(F.sum("_n").alias(count_alias))
+        return ranges.groupBy(*keys).agg(*aggs)
     agg = F.expr(f"listagg({_quote(value)}, {sep_sql}) WITHIN GROUP "
-                 f"(ORDER BY {_order_sql(order_by, descending)})").alias(alias or value)
+                 f"(ORDER BY {_order_sql(order_by, descending)})").alias(name)
     aggs = [agg]
     if count_alias:
         aggs.append(F.count(F.col(value)).alias(count_alias))

@@ -59,7 +59,7 @@ def address_book(sheet: DataFrame, p: Preset | str = AS_WRITTEN,
     space in sheet order; separate blocks of one mandate merge."""
     lines = keyed_address_lines(sheet, p, bucket_bits)
     return ordered_concat(lines, ["portfolio_id", "mandate_id"], "c6", ["row_no"], " ",
-                          alias="address")
+                          alias="address", bucket_bits=bucket_bits)
 
 
 # ------------------------------------------------------------------ leases

@@ -55,3 +55,13 @@ def test_due_today_as_written_is_part_of_the_watchlist(spark, small_tables):
         due = bag(m.due(day))
         assert not (due - bag(m.watchlist(day)))
         assert all(r[2] != "4 Commercial" for r in due)
+
+
+def test_tiny_buckets_give_the_same_rows(spark, odd_tables):
+    # buckets of 8 rows force every fill and concatenation across buckets
+    t = SheetTables(spark, odd_tables)
+    day = as_date(DEFAULT_AS_OF)
+    default = LeaseModel(t.address_sheet, t.register_sheet)
+    tiny = LeaseModel(t.address_sheet, t.register_sheet, bucket_bits=3)
+    assert bag(tiny.address_book()) == bag(default.address_book())
+    assert bag(tiny.watchlist(day)) == bag(default.watchlist(day))
