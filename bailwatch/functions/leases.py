@@ -52,13 +52,16 @@ ADDRESS_NOISE_AS_WRITTEN = HEADER_NOISE + (MISSING_TEXT,)
 
 @dataclass(frozen=True)
 class Preset:
-    """How faithfully to follow the original job.
-
-    ``as_written`` follows what the original code does: 'nan' anywhere in an
-    address line erases it, a missing type reads 'nan', the day's trigger
-    compares the decoded label with the commercial code (so commercial leases
-    are never due) and every message is sent. ``intended`` follows what its
-    comments ask for.
+    """A rule set for rebuilding and alerting.
+
+    ``as_written`` keeps the established behaviour that existing outboxes
+    were built with: 'nan' anywhere in an address line erases it, a missing
+    type reads 'nan', the day's trigger compares the decoded label with the
+    commercial code (so commercial leases are never due) and every message
+    is sent. ``intended`` applies the rules as documented: only page-header
+    noise is erased, a missing type stays missing, commercial leases alert at
+    their end and notice dates, and a message goes out when something is due
+    or on the first of the month.
     """
 
     name: str
@@ -137,9 +140,9 @@ def due_by_code(code: Column | str, end: Column | str, as_of: Column) -> Column:
 
 
 def due_by_label(end: Column | str, as_of: Column) -> Column:
-    """The trigger as the original code evaluates it: it compares the decoded
-    label with the commercial code, which never matches, so every lease gets
-    the standard rule."""
+    """The trigger under the established rules: it compares the decoded label
+    with the commercial code, which never matches, so every lease gets the
+    standard rule."""
     end = _col(end)
     return (end == as_of) | (F.date_add(end, F.lit(STANDARD_NOTICE_DAYS)) == as_of)
 

@@ -19,7 +19,7 @@ def model(spark: SparkSession, tables_dir: str, preset: str = "as_written") -> p
 
 
 def address_book(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One address per mandate, as the original job builds it."""
+    """One address per mandate, under the established rules."""
     return model(spark, tables_dir).address_book()
 
 
