@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bailwatch.functions.leases import (AS_WRITTEN, decode_lease_type,
                                         is_known_code, lease_type, on_watchlist)
 from bailwatch.functions.text import folded_text, with_name_key
-from bailwatch.operators.joins import salted_join
 from bailwatch.operators.ordering import top_k
 from bailwatch.session import checkpoint_root
 
@@ -185,7 +184,9 @@ def apply_level(targets: DataFrame, train: DataFrame, shares: DataFrame,
     top = top_code(shares)
     if keys:
         best = level_best(train, shares, keys, top)
-        out = salted_join(targets, best, list(keys), "left", salt_from=["portfolio_id", "row_no"])
+        # one row per key on the right; a hot key on the left is split by
+        # adaptive execution's skew-join handling
+        out = targets.join(best, list(keys), "left")
     else:
         out = targets.withColumn("code", F.lit(None).cast("string")).withColumn(
             "confidence", F.lit(None).cast("double"))
