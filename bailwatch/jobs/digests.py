@@ -82,7 +82,8 @@ def sheets_reminder_run(spark: SparkSession, tables_dir: str, as_of: dt.date = D
     day = as_date(as_of)
     outbox.write_report(rejection_report(m, as_of), report_dir)
     outbox.write_outbox(plan.digest(m.joined(), provenance, m.rejected(), day, sender, recipient,
-                                    m.preset), outbox_dir)
+                                    m.preset), outbox_dir,
+                        responsible=provenance.select("portfolio_id", day.alias("as_of")))
     return outbox.read_outbox(spark, outbox_dir, day)
 
 
@@ -103,7 +104,10 @@ def outbox_roundtrip(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFA
     """Write the day's digest into an outbox folder and read the whole
     outbox back."""
     outbox_dir = outbox_dir or work_folder(spark, "outbox_roundtrip", unique=True)
-    outbox.write_outbox(reminder_digest(spark, tables_dir, as_of, sender, recipient), outbox_dir)
+    provenance = SheetTables(spark, tables_dir).provenance
+    outbox.write_outbox(reminder_digest(spark, tables_dir, as_of, sender, recipient), outbox_dir,
+                        responsible=provenance.select("portfolio_id",
+                                                      as_date(as_of).alias("as_of")))
     return outbox.read_outbox(spark, outbox_dir)
 
 
@@ -120,8 +124,9 @@ def digest_catch_up(spark: SparkSession, tables_dir: str, first_day: dt.date = D
     outbox_dir = outbox_dir or work_folder(spark, f"outbox_catch_up_{preset}", scope=tables_dir)
     m, provenance = _inputs(spark, tables_dir, preset)
     first, last = as_date(first_day), as_date(last_day)
+    days = provenance.select("portfolio_id", F.explode(F.sequence(first, last)).alias("as_of"))
     outbox.write_outbox(plan.digest_range(m.joined(), provenance, m.rejected(), first, last, sender,
-                                          recipient, m.preset), outbox_dir)
+                                          recipient, m.preset), outbox_dir, responsible=days)
     stored = outbox.read_outbox(spark, outbox_dir)
     return stored.where((F.col("as_of") >= first) & (F.col("as_of") <= last))
 
