@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions;
@@ -41,24 +41,25 @@ def build_session(master: str | None = None, app_name: str = "bailwatch",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a local master with no such setting a fresh folder is made and
-    registered, which is what tests on one machine need; on a cluster the
+    The setting itself is returned, not the sub-folder Spark makes in it for
+    one application, so an application started later finds what an earlier
+    one left. On a local master with no such setting a fresh folder is made
+    and registered, which is what tests on one machine need; on a cluster the
     setting is required, since a machine-local folder would not survive the
     loss of that machine.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
+        return root
+    root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="bailwatch-ckpt-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bailwatch-ckpt-"))
+        root = sc.getCheckpointDir()
     return root
 
 
@@ -67,19 +68,39 @@ def work_folder(spark: SparkSession, name: str, unique: bool = False,
     """A folder under the checkpoint root; ``scope`` (such as the input
     folder) gives each input its own sub-folder, so runs over different
     table sets never share an outbox; ``unique`` adds a per-run suffix."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{name}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}"
     if scope is not None:
         path = f"{path}/{hashlib.sha1(scope.encode('utf-8')).hexdigest()[:16]}"
     if unique:
         path = f"{path}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
     return path
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root and read back.
+
+    Later steps then start from files every executor sees: lineage is cut, a
+    lost executor costs no earlier step, and the rows are computed once.
+    ``discard`` removes the files when nothing reads them any more.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, f"steps/{name}", unique=True)
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._stored_at = path
+    return stored
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the files behind a frame that ``store`` returned."""
+    path = getattr(df, "_stored_at", None)
+    if path:
+        jvm = df.sparkSession._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        conf = df.sparkSession._jsc.hadoopConfiguration()
+        target.getFileSystem(conf).delete(target, True)
+
+
 _SHIPPED: set[str] = set()
 
 
