@@ -74,7 +74,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def row_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``BLOCK_BYTES``, or one longer row."""
     row, rows = 0, len(offsets) - 1
     while row < rows:
@@ -90,7 +90,7 @@ def shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarra
     whole word sequence; a text without words gives none."""
     data, offsets = text_buffers(texts)
     up = down = np.ones(1, np.uint64)
-    for first, last in _blocks(offsets):
+    for first, last in row_blocks(offsets):
         lo, hi = offsets[first], offsets[last]
         part, at = data[lo:hi], offsets[first:last + 1] - lo
         if len(part) + 1 > len(up):
