@@ -1,16 +1,12 @@
-"""Connected components of nodes linked through shared keys.
-
-Nodes belong to keys (a mandate to each tenant among its leases); two nodes
-sharing a key are linked. Nodes first get dense long ids, materialised once,
-so every round joins and compares longs. Each round lowers every node's
-label to the smallest label found through its keys, then jumps each label
-to its own label's label, which halves long chains; labels only decrease
-and stay inside their component, so the fixed point gives each component
-one label. Each round is two aggregations and three joins; its result,
-with a flag per node telling whether the label moved, is checkpointed to
-the session's checkpoint folder, so lineage stays one round long, a lost
-executor recomputes at most one round, and the stop test is a scan of the
-checkpoint.
+"""Connected components by alternating stars.
+
+Edges are rewired until every node points at the smallest node of its
+component. One step links each node's larger neighbours to its smallest
+neighbour, the other links its smaller neighbours to it; both keep the
+components and together shorten paths by a constant factor, so the number of
+rounds grows with the logarithm of the longest chain. Each round is stored in
+the shared work folder and the one before is removed, so lineage stays one
+round long and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -20,45 +16,64 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bailwatch.session import checkpoint_root
-
-DEFAULT_MAX_ROUNDS = 64
+from bailwatch.session import discard, store
 
 _log = logging.getLogger(__name__)
 
 
+def _towards_smallest(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest one, itself included."""
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select(
+        F.col("a").alias("n"), F.least("a", "m").alias("m"))
+    return (both.where("b > a").join(least, F.col("a") == F.col("n"))
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _smaller_neighbours(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "n")
+    moved = edges.join(least, F.col("a") == F.col("n")).where("b != m").select(
+        F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select(F.col("n").alias("a"), F.col("m").alias("b"))).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``(a, b)`` for every node ``a`` of ``edges`` (long columns ``a, b``) that
+    is not the smallest of its component, with that smallest node ``b``."""
+    larger_first = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current = store(larger_first.distinct(), "components")
+    mark, rounds = _fingerprint(current), 0
+    while mark[0]:
+        following = store(_smaller_neighbours(_towards_smallest(current)), "components")
+        discard(current)
+        current, before, mark = following, mark, _fingerprint(following)
+        rounds += 1
+        if mark == before:
+            break
+    _log.info("connected components settled after %d rounds", rounds)
+    return current
+
+
 def connected_components(nodes: DataFrame, members: DataFrame, node: str = "node",
-                         key: str = "key", max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                         key: str = "key") -> DataFrame:
     """``(node, label)`` for every distinct node of ``nodes``: two nodes get
     the same long ``label`` exactly when a chain of shared keys links them.
 
     ``nodes`` has the nodes in column ``node`` (any type); ``members`` has
-    ``(node, key)`` rows. A node without keys is its own component. Raises
-    if ``max_rounds`` rounds do not reach the fixed point.
+    ``(node, key)`` rows. A node without keys is its own component.
     """
-    checkpoint_root(nodes.sparkSession)
-    ids = (nodes.select(F.col(node).alias("_node")).distinct()
-           .withColumn("_n", F.monotonically_increasing_id())
-           .checkpoint(eager=True))
-    # the membership table is read by every round: materialise it once
-    links = (members.select(F.col(node).alias("_node"), F.col(key).alias("_k")).distinct()
-             .join(ids, "_node").select("_n", "_k")
-             .checkpoint(eager=True))
-    labels = ids.select("_n", F.col("_n").alias("_l"))
-    for rounds in range(1, max_rounds + 1):
-        key_min = links.join(labels, "_n").groupBy("_k").agg(F.min("_l").alias("_kl"))
-        reach = links.join(key_min, "_k").groupBy("_n").agg(F.min("_kl").alias("_c"))
-        lowered = labels.join(reach, "_n", "left").select(
-            "_n", F.least(F.col("_l"), F.coalesce(F.col("_c"), F.col("_l"))).alias("_l"),
-            F.col("_l").alias("_old"))
-        target = lowered.select(F.col("_n").alias("_t"), F.col("_l").alias("_tl"))
-        new_label = F.least(F.col("_l"), F.coalesce(F.col("_tl"), F.col("_l")))
-        jumped = (lowered.join(target, lowered["_l"] == target["_t"], "left")
-                  .select("_n", new_label.alias("_l"), (new_label < F.col("_old")).alias("_moved"))
-                  .checkpoint(eager=True))
-        labels = jumped.select("_n", "_l")
-        if jumped.where("_moved").limit(1).count() == 0:
-            _log.info("connected components settled after %d rounds", rounds)
-            return (ids.join(labels, "_n")
-                    .select(F.col("_node").alias(node), F.col("_l").alias("label")))
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    ids = store(nodes.select(F.col(node).alias("_node")).distinct()
+                .withColumn("_n", F.monotonically_increasing_id()), "component_nodes")
+    links = store(members.select(F.col(node).alias("_node"), F.col(key).alias("_k")).distinct()
+                  .join(ids, "_node").select("_n", "_k"), "component_links")
+    # the members of a key are linked through the smallest of them
+    hubs = links.groupBy("_k").agg(F.min("_n").alias("b"))
+    found = smallest_reachable(links.join(hubs, "_k").select(F.col("_n").alias("a"), "b"))
+    discard(links)
+    return (ids.join(found, F.col("_n") == F.col("a"), "left")
+            .select(F.col("_node").alias(node), F.coalesce("b", "_n").alias("label")))
