@@ -8,6 +8,7 @@ feed, vertical tab, form feed and carriage return.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +69,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
+@lru_cache(maxsize=4)
+def _powers(base: int, bits: int) -> np.ndarray:
+    out = np.full(1 << bits, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -89,13 +91,11 @@ def shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarra
     shingles, A-Z lower-cased. A text with fewer words gives one hash of its
     whole word sequence; a text without words gives none."""
     data, offsets = text_buffers(texts)
-    up = down = np.ones(1, np.uint64)
     for first, last in row_blocks(offsets):
         lo, hi = offsets[first], offsets[last]
         part, at = data[lo:hi], offsets[first:last + 1] - lo
-        if len(part) + 1 > len(up):
-            up = _powers(_BASE, max(len(part), BLOCK_BYTES) + 1)
-            down = _powers(_BASE_INVERSE, len(up))
+        bits = max(len(part), BLOCK_BYTES).bit_length()
+        up, down = _powers(_BASE, bits), _powers(_BASE_INVERSE, bits)
         if not len(part):
             yield from (np.zeros(0, np.uint64) for _ in range(last - first))
             continue
