@@ -104,14 +104,13 @@ def with_name_key(df: DataFrame, source: str, key: str) -> DataFrame:
     """``df`` with column ``key`` = :func:`name_key` of column ``source``.
 
     Rows whose text is all Latin-1 (and null rows) are keyed by built-in
-    expressions inside whole-stage code generation; only the others, such
-    as text with decomposed accents, pass through the pandas UDF. The two
-    row sets are unioned, so no row moves between tasks.
+    expressions; only the text of the others, such as decomposed accents,
+    passes through the pandas UDF, which sees null elsewhere. The input is
+    read once.
     """
     plain = F.coalesce(~F.col(source).rlike(BEYOND_LATIN1), F.lit(True))
-    jvm = df.where(plain).withColumn(key, latin1_name_key(source))
-    python = df.where(~plain).withColumn(key, tenant_key(source))
-    return jvm.unionByName(python)
+    others = tenant_key(F.when(~plain, F.col(source)))
+    return df.withColumn(key, F.when(plain, latin1_name_key(source)).otherwise(others))
 
 
 def fold_accents(text: str | None) -> str | None:

@@ -69,18 +69,19 @@ def rejection_report(m: LeaseModel, as_of) -> DataFrame:
                                F.lit("unparsable end date").alias("reason"), detail.alias("detail"))
 
 
-def sheets_reminder_run(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+def sheets_reminder_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
                         sender: str = DEFAULT_SENDER, recipient: str = DEFAULT_RECIPIENT,
                         preset: str = "as_written", outbox_dir: str | None = None,
                         report_dir: str | None = None) -> DataFrame:
     """Daily run over the sheet tables: write the day's messages to the
-    outbox and the skipped portfolios to the report, then return the day's
+    outbox and the skipped portfolios to the report, then return that day's
     messages as stored."""
     outbox_dir = outbox_dir or work_folder(spark, "outbox", scope=tables_dir)
     report_dir = report_dir or work_folder(spark, "reports", scope=tables_dir)
     m, provenance = _inputs(spark, tables_dir, preset)
+    as_of = as_of or dt.date.today()
     day = as_date(as_of)
-    outbox.write_report(rejection_report(m, as_of), report_dir)
+    outbox.write_report(rejection_report(m, as_of), report_dir, day)
     outbox.write_outbox(plan.digest(m.joined(), provenance, m.rejected(), day, sender, recipient,
                                     m.preset), outbox_dir,
                         responsible=provenance.select("portfolio_id", day.alias("as_of")))
@@ -88,7 +89,7 @@ def sheets_reminder_run(spark: SparkSession, tables_dir: str, as_of: dt.date = D
 
 
 def sheets_reminder_run_intended(spark: SparkSession, tables_dir: str,
-                                 as_of: dt.date = DEFAULT_AS_OF, sender: str = DEFAULT_SENDER,
+                                 as_of: dt.date | None = None, sender: str = DEFAULT_SENDER,
                                  recipient: str = DEFAULT_RECIPIENT,
                                  outbox_dir: str | None = None,
                                  report_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bailwatch.functions.html import MESSAGE_PARTS
 from bailwatch.jobs import DEFAULT_AS_OF, DEFAULT_RECIPIENT, DEFAULT_SENDER
 from bailwatch.session import work_folder
 from bailwatch.streaming import landing, sheets
@@ -24,8 +25,9 @@ def watchlist_stream_from_sheets(spark: SparkSession, tables_dir: str,
     """The expiry watchlist kept current over streams of sheet rows."""
     root = work_dir or work_folder(spark, "streams/sheet_watchlist",
                                    scope=f"{tables_dir}|{as_of.isoformat()}")
-    address, register = sheets.read_sheet_streams(spark, tables_dir, tables_dir,
-                                                  "address_sheet.parquet", "register_sheet.parquet")
+    # a pattern that names one table: a single file or a folder of part files
+    address, register = sheets.read_sheet_streams(spark, f"{tables_dir}/address_sheet[.]parquet",
+                                                  f"{tables_dir}/register_sheet[.]parquet")
     return sheets.run_sheet_watchlist(spark, address, register, root, as_of)
 
 
@@ -35,6 +37,6 @@ def workbook_landing_stream(spark: SparkSession, tables_dir: str, as_of: dt.date
     """Each portfolio's message kept current as workbook exports land."""
     root = work_dir or work_folder(
         spark, "streams/landing",
-        scope=f"{tables_dir}|{as_of.isoformat()}|{sender}|{recipient}")
-    files = landing.read_file_table_stream(spark, tables_dir, "workbook_files.parquet")
+        scope="|".join([tables_dir, as_of.isoformat(), sender, recipient, *MESSAGE_PARTS]))
+    files = landing.read_file_table_stream(spark, f"{tables_dir}/workbook_files[.]parquet")
     return landing.run_landing_stream(spark, files, root, as_of, sender, recipient)

@@ -11,9 +11,9 @@ from bailwatch.functions.text import folded_text, with_name_key
 from bailwatch.operators.ordering import top_k
 from bailwatch.session import checkpoint_root
 
-# Relative standard deviation of the distinct-count sketch: 2% keeps 95% of
-# estimates within about 4% at ~3 KB of state per group.
-DISTINCT_RSD = 0.02
+# Size of the distinct-count sketch: 4,096 registers keep 95% of estimates
+# within about 3%; small counts are exact.
+DISTINCT_LOG2_REGISTERS = 12
 # Rank accuracy of approximate percentiles: within n / 10000 of the target.
 PERCENTILE_ACCURACY = 10000
 
@@ -67,12 +67,13 @@ def tenant_name_variants(leases: DataFrame) -> DataFrame:
             .where(F.col("n_spellings") >= 2))
 
 
-def approx_distinct_tenants(leases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct tenant keys per portfolio (HyperLogLog++ sketch,
-    merged map-side, so a large portfolio costs one small sketch per task)."""
+def approx_distinct_tenants(leases: DataFrame, log2_registers: int = DISTINCT_LOG2_REGISTERS) -> DataFrame:
+    """Estimated distinct tenant keys per portfolio (HyperLogLog sketch, exact
+    while small and merged map-side, so a large portfolio costs one small
+    sketch per task)."""
     keyed = with_name_key(leases.select("portfolio_id", "tenant"), "tenant", "_key")
     return keyed.groupBy("portfolio_id").agg(
-        F.approx_count_distinct("_key", rsd).cast("bigint").alias("n_tenants"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("_key", log2_registers)), F.lit(0).cast("bigint")).alias("n_tenants"))
 
 
 def approx_days_to_end_quantiles(leases: DataFrame, as_of: Column,

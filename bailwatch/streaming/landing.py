@@ -52,8 +52,7 @@ def read_landing_stream(spark: SparkSession, root: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(root)
-    plain = F.regexp_replace(F.col("path"), r"^file:", "")
-    plain = F.try_url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(F.col("path"), r"^file:/*", "/")
     return files.select(plain.alias("path"), F.col("modificationTime").alias("modification_time"),
                         "length", "content")
 

@@ -27,7 +27,7 @@ def replace_portfolios(result: DataFrame, touched: DataFrame, path: str) -> None
             markers = markers.withColumn(name, F.lit(None).cast(dtype))
     markers = markers.withColumn(IS_ROW, F.lit(False))
     (rows.unionByName(markers)
-         .repartition(PARTITION)
+         .hint("rebalance", PARTITION)  # small portfolios share a task, a large one is split
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION)
