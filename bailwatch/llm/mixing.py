@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from bailwatch.llm.textbytes import count_words, text_buffers
+from bailwatch.llm.textbytes import count_letters, count_words
 from bailwatch.session import ship_package, store
 
 CYCLE_WEIGHTS = (1.0, 2.0, 3.0)
@@ -40,11 +40,8 @@ def word_count(texts: pa.Array) -> pa.Array:
 def letter_share(texts: pa.Array) -> pa.Array:
     """A quality weight from 0.5 to 1, growing with the share of letters
     (any byte outside ASCII counts as one) among the bytes of the text."""
-    data, offsets = text_buffers(texts)
-    letters = np.zeros(len(data) + 1, np.int64)
-    np.cumsum((data >= 128) | ((data | 32) - 97 < 26), out=letters[1:])
-    length = np.maximum(np.diff(offsets), 1)
-    return pa.array(0.5 + 0.5 * np.diff(letters[offsets]) / length, pa.float64())
+    letters, size = count_letters(texts)
+    return pa.array(0.5 + 0.5 * letters / np.maximum(size, 1), pa.float64())
 
 
 def sampling_key(doc_id: Column, weight: Column, seed: int = SEED) -> Column:

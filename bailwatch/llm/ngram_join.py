@@ -34,6 +34,7 @@ SIMILAR_PERCENT = 80
 CLASS_RATIO = 1.4
 SCHEMES = 8
 LIST_SIGNATURES = 1 << 19
+SPREAD_TEXTS = 2000
 BLOCK_SHINGLES = 1 << 20
 BLOCK_SETS = 4000
 
@@ -120,7 +121,7 @@ def candidate_groups(documents: DataFrame, words: int, percent: int, lists: int)
     since single rows would weigh several times as much."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SPREAD_TEXTS) for b in batches for i in range(0, len(b), SPREAD_TEXTS)):
             marks, names = [], []
             for s in shingles(batch.column("text"), words):
                 own = signatures(s, percent)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-TABLE_CELLS = 1 << 24
+TABLE_CELLS = 1 << 22
 MOST_QUERIES = 2048
 
 

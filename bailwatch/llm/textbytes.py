@@ -18,7 +18,7 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -53,15 +53,6 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(starts), np.flatnonzero(ends & last) + 1
 
 
-def count_words(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Number of words of each text."""
-    data, offsets = text_buffers(texts)
-    if not len(data):
-        return np.zeros(len(offsets) - 1, np.int64)
-    starts, _ = _word_edges(data, offsets)
-    return np.diff(np.searchsorted(starts, offsets))
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -86,6 +77,29 @@ def row_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         row = end
 
 
+def count_words(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Number of words of each text."""
+    data, offsets = text_buffers(texts)
+    counts = np.zeros(len(offsets) - 1, np.int64)
+    for first, last in row_blocks(offsets):
+        at = offsets[first:last + 1] - offsets[first]
+        starts, _ = _word_edges(data[offsets[first]:offsets[last]], at)
+        counts[first:last] = np.diff(np.searchsorted(starts, at))
+    return counts
+
+
+def count_letters(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Letters and bytes of each text; a byte outside ASCII counts as a letter."""
+    data, offsets = text_buffers(texts)
+    counts = np.zeros(len(offsets) - 1, np.int64)
+    for first, last in row_blocks(offsets):
+        part = data[offsets[first]:offsets[last]]
+        letters = np.zeros(len(part) + 1, np.int32)
+        np.cumsum((part >= 128) | ((part | 32) - 97 < 26), out=letters[1:])
+        counts[first:last] = np.diff(letters[offsets[first:last + 1] - offsets[first]])
+    return counts, np.diff(offsets)
+
+
 def shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct 64-bit hashes of its ``size``-word
     shingles, A-Z lower-cased. A text with fewer words gives one hash of its
