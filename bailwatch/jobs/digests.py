@@ -140,3 +140,11 @@ def digest_template(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     out = plan.digest(m.joined(), provenance, m.rejected(), as_date(as_of), DEFAULT_SENDER,
                       DEFAULT_RECIPIENT, m.preset, parts)
     return out.select("portfolio_id", "as_of", "text_body", "has_due")
+
+
+def tenant_watchlist_digest(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                            sender: str = DEFAULT_SENDER, recipient: str = DEFAULT_RECIPIENT) -> DataFrame:
+    """One message per tenant with all of its watchlist leases, whatever the
+    portfolio."""
+    watchlist = _inputs(spark, tables_dir, "as_written")[0].watchlist(as_date(as_of))
+    return plan.tenant_messages(watchlist, as_date(as_of), sender, recipient)

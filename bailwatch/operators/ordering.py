@@ -8,7 +8,7 @@ dates span a bounded calendar, so a group can be cut by day: each
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,9 +59,11 @@ def ordered_concat(df: DataFrame, group_by: Sequence[str], value: str, order_by:
 
 def chunked_concat(df: DataFrame, group_by: Sequence[str], value: str, day: str,
                    tie_break: Sequence[str], alias: str = "joined",
-                   count_alias: str | None = None) -> DataFrame:
+                   count_alias: str | None = None,
+                   distinct: Mapping[str, str] | None = None) -> DataFrame:
     """Concatenate ``value`` per group, latest ``day`` first, then by
-    ``tie_break`` ascending (nulls first), without a separator.
+    ``tie_break`` ascending (nulls first), without a separator. ``distinct``
+    (``{output name: column}``) counts the different values of columns.
 
     Runs in two aggregation steps: per ``(group, day)`` then per group over
     the day chunks.
@@ -69,10 +71,14 @@ def chunked_concat(df: DataFrame, group_by: Sequence[str], value: str, day: str,
     per_day = df.groupBy(*group_by, day).agg(
         F.expr(f"listagg({_quote(value)}, '') WITHIN GROUP "
                f"(ORDER BY {_order_sql(tie_break)})").alias("_chunk"),
-        F.count(F.lit(1)).alias("_n"))
+        F.count(F.lit(1)).alias("_n"),
+        *[F.collect_set(c).alias(f"_set_{name}") for name, c in (distinct or {}).items()])
     aggs = [F.expr(f"listagg(_chunk, '') WITHIN GROUP (ORDER BY {_quote(day)} DESC)").alias(alias)]
     if count_alias:
         aggs.append(F.sum("_n").alias(count_alias))
+    for name in distinct or {}:
+        values = F.array_distinct(F.flatten(F.collect_list(f"_set_{name}")))
+        aggs.append(F.size(values).cast("bigint").alias(name))
     return per_day.groupBy(*group_by).agg(*aggs)
 
 

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bailwatch.functions.dates import format_dash, format_iso, format_slash
-from bailwatch.functions.html import MESSAGE_PARTS, SUBJECT, message_body, table_row, wrap_table
-from bailwatch.functions.leases import (AS_WRITTEN, Preset, lease_type, notice_date, on_watchlist,
-                                        preset as to_preset)
+from bailwatch.functions.html import (MESSAGE_PARTS, SUBJECT, TENANT_MESSAGE_HEAD, TENANT_MESSAGE_TAIL,
+                                      message_body, table_row, wrap_table)
+from bailwatch.functions.leases import (AS_WRITTEN, COMMERCIAL_CODE, STANDARD_NOTICE_DAYS, Preset, is_commercial,
+                                        lease_type, on_watchlist, preset as to_preset)
+from bailwatch.functions.text import with_name_key
 from bailwatch.operators.ordering import chunked_concat
 from bailwatch.plans.calendar import due_days
 from bailwatch.plans.leases import TIE_BREAK, due_condition
@@ -43,34 +45,48 @@ def day_entries(joined: DataFrame, as_of: Column, p: Preset | str = AS_WRITTEN)
                     "address", "end_date"))
 
 
-def range_entries(joined: DataFrame, first_day: Column, last_day: Column,
-                  p: Preset | str = AS_WRITTEN) -> DataFrame:
-    """Rows of the two tables for every day of ``[first_day, last_day]``.
+def end_date_texts(joined: DataFrame, first_day: Column, last_day: Column, p: Preset | str = AS_WRITTEN) -> DataFrame:
+    """Per portfolio the table rows of its leases, as ``texts``: one entry per
+    end date, latest first.
 
-    A lease is on the watchlist from its notice date on, so it yields one
-    watch row per day from ``max(notice, first_day)`` to ``last_day`` and a
-    due row for each of its due days inside the range; the output is exactly
-    the rows the messages hold.
+    Leases with one end date differ in their days only by being commercial or
+    not, so whole texts can serve every day: ``all``, those that are not
+    commercial (``std``) and those that are (``com``).
     """
     p = to_preset(p)
-    start = F.greatest(notice_date("type_code", "end_date"), first_day)
-    watch_days = F.when(start <= last_day, F.sequence(start, last_day)).otherwise(
-        F.array().cast("array<date>"))
-    cand = F.array_distinct(due_days(p))
-    due_days_in = F.filter(cand, lambda d: (d >= first_day) & (d <= last_day))
-    tagged = F.concat(
-        F.transform(watch_days, lambda d: F.struct(d.alias("as_of"), F.lit("watch").alias("kind"))),
-        F.transform(due_days_in, lambda d: F.struct(d.alias("as_of"), F.lit("due").alias("kind"))))
-    # each lease's two table rows are rendered once, before the days fan out
-    typed = joined.withColumn("lease_type", lease_type("type_code", p))
-    rendered = typed.select("*", _table_row(F.lit("watch")).alias("_tr_watch"),
-                            _table_row(F.lit("due")).alias("_tr_due"))
-    exploded = rendered.select("*", F.inline(tagged))
-    due_ok = (F.col("kind") != "due") | due_condition(p, F.col("as_of"))
-    tr = F.when(F.col("kind") == "due", F.col("_tr_due")).otherwise(F.col("_tr_watch"))
-    return (exploded.where(due_ok)
-            .select("as_of", "portfolio_id", "kind", "mandate_id", "lease_type", "tenant",
-                    "address", "end_date", tr.alias("_tr")))
+    relevant = joined.where(F.date_add("end_date", STANDARD_NOTICE_DAYS) <= last_day)
+    is_due_in_range = F.exists(due_days(p), lambda d: (d >= first_day) & (d <= last_day))
+    rows = relevant.withColumn("lease_type", lease_type("type_code", p)).select(
+        "portfolio_id", "end_date", *TIE_BREAK, is_commercial("type_code").alias("_com"),
+        _table_row(F.lit("watch")).alias("_watch"),
+        F.when(is_due_in_range, _table_row(F.lit("due"))).alias("_due"))
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in TIE_BREAK)
+
+    def text(value: str, alias: str) -> Column:
+        return F.expr(f"listagg({value}, '') WITHIN GROUP (ORDER BY {order})").alias(alias)
+
+    per_day = rows.groupBy("portfolio_id", "end_date").agg(
+        text("_watch", "watch_all"), text("IF(_com, NULL, _watch)", "watch_std"),
+        text("_due", "due_all"), text("IF(_com, NULL, _due)", "due_std"), text("IF(_com, _due, NULL)", "due_com"))
+    entry = F.struct("end_date", "watch_all", "watch_std", "due_all", "due_std", "due_com")
+    return per_day.groupBy("portfolio_id").agg(F.sort_array(F.collect_list(entry), asc=False).alias("texts"))
+
+
+def tables_of_day(as_of: Column, p: Preset) -> tuple[Column, Column]:
+    """The due and watch table bodies of ``as_of`` from ``texts``; null when empty."""
+    commercial, standard = F.lit(COMMERCIAL_CODE), F.lit("")
+
+    def watch(t: Column) -> Column:
+        # other leases reach their notice date long before commercial ones
+        return (F.when(on_watchlist(commercial, t.end_date, as_of), t.watch_all)
+                .when(on_watchlist(standard, t.end_date, as_of), t.watch_std))
+
+    def due(t: Column) -> Column:
+        com = due_condition(p, as_of, commercial, t.end_date)
+        std = due_condition(p, as_of, standard, t.end_date)
+        return F.when(com & std, t.due_all).when(std, t.due_std).when(com, t.due_com)
+
+    return tuple(F.nullif(F.array_join(F.transform("texts", pick), ""), F.lit("")) for pick in (due, watch))
 
 
 def _table_row(kind: Column) -> Column:
@@ -85,8 +101,7 @@ def rendered_tables(entries: DataFrame) -> DataFrame:
     """Per ``(as_of, portfolio_id)``: the due and watch table bodies and
     their row counts. Due dates show as yyyy-MM-dd, watchlist dates as
     dd-MM-yyyy."""
-    rows = entries if "_tr" in entries.columns else entries.withColumn(
-        "_tr", _table_row(F.col("kind")))
+    rows = entries.withColumn("_tr", _table_row(F.col("kind")))
     bodies = chunked_concat(rows, KEYS + ["kind"], "_tr", "end_date", TIE_BREAK, alias="_body",
                             count_alias="_n")
     is_due = F.col("kind") == "due"
@@ -97,25 +112,21 @@ def rendered_tables(entries: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(~is_due, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_watch"))
 
 
-def portfolio_days(provenance: DataFrame, rejected: DataFrame, as_of: Column | None = None,
-                   first_day: Column | None = None, last_day: Column | None = None) -> DataFrame:
-    """Provenance rows of portfolios that are not rejected, one per day."""
-    kept = provenance.join(rejected.select("portfolio_id"), "portfolio_id", "left_anti")
-    if as_of is not None:
-        return kept.withColumn("as_of", as_of)
-    return kept.withColumn("as_of", F.explode(F.sequence(first_day, last_day)))
+def kept_portfolios(provenance: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Provenance rows of portfolios that are not rejected."""
+    return provenance.join(rejected.select("portfolio_id"), "portfolio_id", "left_anti")
 
 
-def messages(tables: DataFrame, portfolios: DataFrame, sender: str, recipient: str,
-             p: Preset | str = AS_WRITTEN, parts: tuple[str, ...] = MESSAGE_PARTS) -> DataFrame:
+def messages(tables: DataFrame, sender: str, recipient: str, p: Preset | str = AS_WRITTEN,
+             parts: tuple[str, ...] = MESSAGE_PARTS) -> DataFrame:
     """The outbox rows: one message per portfolio and day, gated by the
-    preset's send rule (as written, always sent)."""
+    preset's send rule (as written, always sent). ``tables`` holds each one's
+    provenance and table bodies, null where a table has no rows."""
     p = to_preset(p)
-    joined = portfolios.join(tables, KEYS, "left")
-    has_due = F.coalesce(F.col("n_due"), F.lit(0)) > 0
+    has_due = F.col("due_body").isNotNull()
     html = message_body(wrap_table(F.col("due_body")), wrap_table(F.col("watch_body")),
                         F.col("source_path"), format_slash("source_date"), parts)
-    out = joined.select(
+    out = tables.select(
         "portfolio_id", "as_of", F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
         F.lit(SUBJECT).alias("subject"), html.alias("text_body"), html.alias("html_body"),
         has_due.alias("has_due"))
@@ -131,18 +142,42 @@ def digest(joined: DataFrame, provenance: DataFrame, rejected: DataFrame, as_of:
            sender: str, recipient: str, p: Preset | str = AS_WRITTEN,
            parts: tuple[str, ...] = MESSAGE_PARTS) -> DataFrame:
     """The messages of one day; ``parts`` is the wording around the tables."""
-    tables = rendered_tables(day_entries(joined, as_of, p))
-    return messages(tables, portfolio_days(provenance, rejected, as_of=as_of), sender, recipient,
-                    p, parts).select(*MESSAGE_COLUMNS)
+    days = kept_portfolios(provenance, rejected).withColumn("as_of", as_of)
+    tables = days.join(rendered_tables(day_entries(joined, as_of, p)), KEYS, "left")
+    return messages(tables, sender, recipient, p, parts).select(*MESSAGE_COLUMNS)
 
 
 def digest_range(joined: DataFrame, provenance: DataFrame, rejected: DataFrame, first_day: Column,
                  last_day: Column, sender: str, recipient: str,
                  p: Preset | str = AS_WRITTEN) -> DataFrame:
-    """The messages of every day of a range, as separate runs would give."""
-    tables = rendered_tables(range_entries(joined, first_day, last_day, p))
-    days = portfolio_days(provenance, rejected, first_day=first_day, last_day=last_day)
-    return messages(tables, days, sender, recipient, p).select(*MESSAGE_COLUMNS)
+    """The messages of every day of a range, as separate runs would give.
+
+    Texts are shuffled once per portfolio and put together for each day after
+    that, so what moves does not grow with the number of days.
+    """
+    p = to_preset(p)
+    texts = end_date_texts(joined, first_day, last_day, p)
+    days = kept_portfolios(provenance, rejected).join(texts, "portfolio_id", "left").withColumn(
+        "as_of", F.explode(F.sequence(first_day, last_day)))
+    due, watch = tables_of_day(F.col("as_of"), p)
+    return messages(days.withColumns({"due_body": due, "watch_body": watch}), sender, recipient, p).select(
+        *MESSAGE_COLUMNS)
+
+
+def tenant_messages(watchlist: DataFrame, as_of: Column, sender: str, recipient: str) -> DataFrame:
+    """One message per tenant over all portfolios, listing the tenant's leases
+    on the watchlist, latest end date first. Spellings of a name that differ in
+    case, spacing or accent encoding are one tenant."""
+    keyed = with_name_key(watchlist.where(F.col("tenant").isNotNull()), "tenant", "tenant_key")
+    row = table_row(*[F.col(c) for c in ("portfolio_id", "mandate_id", "lease_type", "tenant", "address")],
+                    format_dash("end_date"))
+    tables = chunked_concat(keyed.withColumn("_tr", row), ["tenant_key"], "_tr", "end_date",
+                            ["portfolio_id", *TIE_BREAK], alias="_body", count_alias="n_leases",
+                            distinct={"n_portfolios": "portfolio_id"})
+    html = F.concat(F.lit(TENANT_MESSAGE_HEAD), F.col("_body"), F.lit(TENANT_MESSAGE_TAIL))
+    return tables.select("tenant_key", as_of.alias("as_of"), F.lit(sender).alias("sender"),
+                         F.lit(recipient).alias("recipient"), F.lit(SUBJECT).alias("subject"),
+                         html.alias("html_body"), "n_leases", "n_portfolios")
 
 
 def html_table(joined: DataFrame, provenance: DataFrame, rejected: DataFrame,
@@ -150,7 +185,7 @@ def html_table(joined: DataFrame, provenance: DataFrame, rejected: DataFrame,
     """Each kept portfolio's watchlist as one HTML table, with its row count."""
     entries = day_entries(joined, as_of, AS_WRITTEN).where(F.col("kind") == "watch")
     tables = rendered_tables(entries)
-    days = portfolio_days(provenance, rejected, as_of=as_of)
+    days = kept_portfolios(provenance, rejected).withColumn("as_of", as_of)
     return (days.join(tables, KEYS, "left")
             .select("portfolio_id", wrap_table(F.col("watch_body")).alias("html"),
                     F.coalesce(F.col("n_watch"), F.lit(0)).cast("bigint").alias("n_rows")))
@@ -162,7 +197,7 @@ def due_flags(joined: DataFrame, provenance: DataFrame, rejected: DataFrame, as_
     p = to_preset(p)
     due = (joined.where(due_condition(p, as_of)).groupBy("portfolio_id")
            .agg(F.count(F.lit(1)).alias("_n")))
-    kept = provenance.join(rejected.select("portfolio_id"), "portfolio_id", "left_anti")
+    kept = kept_portfolios(provenance, rejected)
     n_due = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return (kept.join(due, "portfolio_id", "left")
             .select("portfolio_id", (n_due > 0).alias("has_due"), n_due.alias("n_due")))

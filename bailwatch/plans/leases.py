@@ -133,11 +133,12 @@ def expiry_watchlist(joined: DataFrame, as_of: Column, p: Preset | str = AS_WRIT
     return with_lease_type(kept, p).select(*WATCHLIST_COLUMNS)
 
 
-def due_condition(p: Preset, as_of: Column) -> Column:
+def due_condition(p: Preset, as_of: Column, code: Column | str = "type_code",
+                  end: Column | str = "end_date") -> Column:
     """Whether a joined lease is due on ``as_of`` under a preset."""
     if p.due_by_code:
-        return due_by_code("type_code", "end_date", as_of)
-    return on_watchlist("type_code", "end_date", as_of) & due_by_label("end_date", as_of)
+        return due_by_code(code, end, as_of)
+    return on_watchlist(code, end, as_of) & due_by_label(end, as_of)
 
 
 def due_today(joined: DataFrame, as_of: Column, p: Preset | str = AS_WRITTEN) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ADDRESS_COLUMNS = ("portfolio_id", "row_no", "c1", "c6")
 REGISTER_COLUMNS = ("portfolio_id", "row_no", "c0", "c3", "c17", "c19")
@@ -42,17 +43,21 @@ class SheetTables:
     spark: SparkSession
     tables_dir: str
 
+    def _portfolio_rows(self, name: str, columns: tuple[str, ...]) -> DataFrame:
+        # a row without a portfolio only marks an emptied folder of a loaded table
+        return read_table(self.spark, self.tables_dir, name, columns).where(F.col("portfolio_id").isNotNull())
+
     @property
     def address_sheet(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "address_sheet", ADDRESS_COLUMNS)
+        return self._portfolio_rows("address_sheet", ADDRESS_COLUMNS)
 
     @property
     def register_sheet(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "register_sheet", REGISTER_COLUMNS)
+        return self._portfolio_rows("register_sheet", REGISTER_COLUMNS)
 
     @property
     def provenance(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "provenance", PROVENANCE_COLUMNS)
+        return self._portfolio_rows("provenance", PROVENANCE_COLUMNS)
 
     @property
     def workbook_files(self) -> DataFrame:

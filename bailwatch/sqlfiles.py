@@ -12,7 +12,8 @@ import datetime as dt
 import re
 from pathlib import Path
 
-from bailwatch.functions.html import MESSAGE_PARTS, SUBJECT, TABLE_HEAD, TABLE_TAIL
+from bailwatch.functions.html import (MESSAGE_PARTS, SUBJECT, TABLE_HEAD, TABLE_TAIL, TENANT_MESSAGE_HEAD,
+                                      TENANT_MESSAGE_TAIL)
 from bailwatch.functions.leases import LEASE_TYPE_LABELS
 
 SQL_DIR = Path(__file__).resolve().parent / "plans" / "sql"
@@ -50,6 +51,7 @@ def load_sql(name: str, **params) -> str:
             raise ValueError(f"fragments of {name} include each other")
     values = {"lease_type_values": _lease_type_values(), "subject": SUBJECT,
               "table_head": TABLE_HEAD, "table_tail": TABLE_TAIL,
+              "tenant_message_head": TENANT_MESSAGE_HEAD, "tenant_message_tail": TENANT_MESSAGE_TAIL,
               **{f"message_part{i}": part for i, part in enumerate(MESSAGE_PARTS)}, **params}
 
     def fill(m: re.Match) -> str:
