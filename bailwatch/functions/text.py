@@ -113,26 +113,17 @@ def with_name_key(df: DataFrame, source: str, key: str) -> DataFrame:
     return df.withColumn(key, F.when(plain, latin1_name_key(source)).otherwise(others))
 
 
-def fold_accents(text: str | None) -> str | None:
-    """Lower-case text without accents or punctuation, white space single."""
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    kept = []
-    for ch in decomposed:
-        cat = unicodedata.category(ch)
-        if cat == "Mn":
-            continue
-        kept.append(ch if (ch.isalnum()) else " ")
-    return " ".join("".join(kept).lower().split())
-
-
-@F.pandas_udf(StringType())
-def _fold_accents_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(fold_accents, na_action="ignore")
+def _accented_letters() -> tuple[str, str]:
+    """The lower-case accented Latin letters, and the plain letter of each."""
+    plain = {chr(c): unicodedata.normalize("NFKD", chr(c))[0]
+             for c in (*range(0xE0, 0x250), *range(0x1E00, 0x1F00)) if chr(c).islower()}
+    plain = {letter: base for letter, base in plain.items() if base != letter and base.isascii()}
+    return "".join(plain), "".join(plain.values())
 
 
 def folded_text(c: Column | str) -> Column:
-    """Column form of :func:`fold_accents`."""
-    ship_package()
-    return _fold_accents_udf(_col(c))
+    """Lower-case text without accents or punctuation, white space single;
+    the ligatures œ and æ read oe and ae."""
+    text = F.regexp_replace(F.translate(F.lower(_col(c)), *_accented_letters()), r"\p{Mn}+", "")
+    text = F.replace(F.replace(text, F.lit("œ"), F.lit("oe")), F.lit("æ"), F.lit("ae"))
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))

@@ -13,6 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RANGE_LETTERS = 4
+"""Leading characters of the tie-break that cut a day into ranges."""
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -85,23 +88,31 @@ def chunked_concat(df: DataFrame, group_by: Sequence[str], value: str, day: str,
 def rank_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_break: Sequence[str],
                 rank: str = "rank") -> DataFrame:
     """Number rows 1, 2, ... per group: latest ``day`` first, then
-    ``tie_break`` ascending with nulls first.
+    ``tie_break`` ascending with nulls first. The first ``tie_break`` column
+    is text.
 
-    The row number is taken inside each ``(group, day)``; the offset of each
-    day is a running sum over the per-day counts, a table no longer than the
-    calendar.
+    A day is cut further by how that text begins, so no task sorts a whole day
+    of a large group. Rows are numbered inside each such range. What comes
+    before it is summed from counts: over the ranges of its day, and over the
+    days, a table no longer than the calendar.
     """
     groups = list(group_by)
+    in_day, in_range = [*groups, day], [*groups, day, "_range"]
     tie = [F.col(c).asc_nulls_first() for c in tie_break]
-    in_day = Window.partitionBy(*groups, day).orderBy(*tie)
-    numbered = df.withColumn("_pos", F.row_number().over(in_day))
-    counts = numbered.groupBy(*groups, day).agg(F.max("_pos").alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy(F.col(day).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(*groups, day, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, groups + [day], "inner")
-            .withColumn(rank, (F.col("_offset") + F.col("_pos")).cast("int"))
-            .drop("_pos", "_offset"))
+    ranges = df.withColumn("_range", F.coalesce(F.substring(tie_break[0], 1, RANGE_LETTERS), F.lit("")))
+    numbered = ranges.withColumn("_pos", F.row_number().over(Window.partitionBy(*in_range).orderBy(*tie)))
+    counts = numbered.groupBy(*in_range).agg(F.max("_pos").alias("_n"))
+
+    def sum_before(keys: Sequence[str], order: Column) -> Column:
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(before), F.lit(0))
+
+    days = counts.groupBy(*in_day).agg(F.sum("_n").alias("_n")).select(
+        *in_day, sum_before(groups, F.col(day).desc_nulls_last()).alias("_days_before"))
+    offsets = counts.select(*in_range, sum_before(in_day, F.col("_range").asc()).alias("_before"))
+    return (numbered.join(offsets.join(days, in_day), in_range)
+            .withColumn(rank, (F.col("_days_before") + F.col("_before") + F.col("_pos")).cast("int"))
+            .drop("_pos", "_before", "_days_before", "_range"))
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") -> DataFrame:

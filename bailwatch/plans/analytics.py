@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from bailwatch.functions.leases import (AS_WRITTEN, decode_lease_type,
                                         is_known_code, lease_type, on_watchlist)
 from bailwatch.functions.text import folded_text, with_name_key
+from bailwatch.operators.components import smallest_reachable
 from bailwatch.operators.ordering import top_k
-from bailwatch.session import checkpoint_root
+from bailwatch.session import checkpoint_root, store
 
 # Size of the distinct-count sketch: 4,096 registers keep 95% of estimates
 # within about 3%; small counts are exact.
@@ -244,23 +245,58 @@ def suggest_types(train: DataFrame, targets: DataFrame, keys: tuple[str, ...] =
 
 # --------------------------------------------------------------- addresses
 
-def place_key(address: Column) -> Column:
-    """Spelling-insensitive key of an address: accents, case, punctuation
-    and spacing removed."""
-    return folded_text(address)
+# A word must be as long for a letter in it to count as a typing error; shorter
+# ones tell places apart (bat A, bat B).
+TYPO_WORD_LETTERS = 5
+
+
+def one_letter_apart(place: Column) -> Column:
+    """Hashes that two folded addresses share when they differ in one word
+    only, and there by a letter missing, added, wrong or moved.
+
+    Each hash stands for the address with one long word given without one of
+    its letters, or whole, to meet a word with one letter more. Numbers are
+    never varied.
+    """
+    words = F.split(place, " ")
+    each = F.transform(words, lambda word, i: F.struct(
+        word.alias("word"),
+        F.xxhash64(i, F.concat_ws(" ", F.slice(words, F.lit(1), i)),
+                   F.concat_ws(" ", F.slice(words, i + 2, F.size(words)))).alias("rest")))
+    long = F.filter(each, lambda x: x["word"].rlike(rf"^\p{{L}}{{{TYPO_WORD_LETTERS - 1},}}$"))
+
+    def without_one(x: Column) -> Column:
+        n = F.length(x["word"])
+        left_out = F.sequence(F.lit(0), F.when(n >= TYPO_WORD_LETTERS, n).otherwise(0))
+        return F.transform(left_out, lambda i: F.xxhash64(x["rest"], F.concat(
+            F.substr(x["word"], F.lit(1), i - 1), F.substr(x["word"], i + 1))))
+
+    return F.array_distinct(F.flatten(F.transform(long, without_one)))
 
 
 def near_duplicate_addresses(book: DataFrame) -> DataFrame:
-    """Address-book entries sharing a place key with an entry spelled
-    differently, within or across portfolios; one row per entry with the
-    size of its group (no pairs are formed)."""
-    keyed = book.withColumn("place_key", place_key(F.col("address")))
-    groups = (keyed.groupBy("place_key")
-              .agg(F.count(F.lit(1)).alias("n_entries"),
+    """Address-book entries that spell one place in several ways, within or
+    across portfolios; one row per entry with the size of its group.
+
+    Spellings agree when they differ in accents, case, punctuation and spacing
+    only, or by one letter (see :func:`one_letter_apart`); chains of such
+    spellings form one group, named by its smallest folded spelling. No pairs
+    of entries are formed: only distinct spellings are linked, through hashes
+    that few can share. Addresses without a letter or digit name no place.
+    """
+    entries = store(book.select("portfolio_id", "mandate_id", "address", folded_text("address").alias("folded"))
+                    .where("folded != ''").withColumn("spelling", F.xxhash64("folded")), "address_spellings")
+    shared = (entries.select("spelling", "folded").distinct()
+              .select("spelling", F.explode(one_letter_apart(F.col("folded"))).alias("variant"))
+              .groupBy("variant").agg(F.collect_set("spelling").alias("alike")).where(F.size("alike") > 1))
+    linked = smallest_reachable(shared.select(F.explode("alike").alias("a"), F.array_min("alike").alias("b")))
+    placed = (entries.join(linked, F.col("spelling") == F.col("a"), "left")
+              .withColumn("place", F.coalesce("b", "spelling")).drop("a", "b", "spelling"))
+    groups = (placed.groupBy("place")
+              .agg(F.min("folded").alias("place_key"), F.count(F.lit(1)).alias("n_entries"),
                    F.countDistinct("address").alias("n_spellings"),
                    F.countDistinct("portfolio_id").alias("n_portfolios"))
               .where(F.col("n_spellings") >= 2))
-    return (keyed.join(groups, "place_key", "inner")
+    return (placed.join(groups, "place")
             .select("place_key", "portfolio_id", "mandate_id", "address", "n_entries",
                     "n_spellings", "n_portfolios"))
-

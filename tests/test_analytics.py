@@ -3,13 +3,14 @@ Python over the same rows, or against the error bounds they promise."""
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from bailwatch.functions.dates import as_date
-from bailwatch.functions.text import fold_accents, name_key
+from bailwatch.functions.text import folded_text, name_key
 from bailwatch.jobs import DEFAULT_AS_OF, analytics
 from bailwatch.jobs.leases import model
 from bailwatch.operators.components import connected_components
@@ -265,4 +266,46 @@ def test_near_duplicate_addresses_hand_made(spark):
     got = {(r.portfolio_id, r.mandate_id, r.n_entries, r.n_spellings, r.n_portfolios)
            for r in plan.near_duplicate_addresses(book).collect()}
     assert got == {("P", "1", 3, 3, 2), ("P", "2", 3, 3, 2), ("Q", "9", 3, 3, 2)}
-    assert fold_accents("12 Rue de l'Église") == "12 rue de l eglise"
+
+
+def test_folded_text(spark):
+    # made-up spellings: composed and decomposed accents, a ligature, no letters, null
+    given = ["12 Rue de l'Église", "12 RUE DE L’E\u0301GLISE", "Sacré-Cœur ", " - ", None]
+    rows = spark.createDataFrame([(t,) for t in given], "t string").select(folded_text("t")).collect()
+    assert [r[0] for r in rows] == ["12 rue de l eglise", "12 rue de l eglise", "sacre coeur", "", None]
+
+
+def one_letter_out(word):
+    return {word} | ({word[:i] + word[i + 1:] for i in range(len(word))} if len(word) >= 5 else set())
+
+
+def one_letter_apart(a, b):
+    a, b = a.split(" "), b.split(" ")
+    differ = [(v, w) for v, w in zip(a, b) if v != w]
+    return (len(a) == len(b) and len(differ) == 1 and all(w.isalpha() and len(w) >= 4 for w in differ[0])
+            and bool(one_letter_out(differ[0][0]) & one_letter_out(differ[0][1])))
+
+
+def test_addresses_with_typing_errors_equal_brute_force(spark):
+    # made-up addresses of few letters, so that many are alike
+    draw = random.Random(5)
+    addresses = ["...", "--", None]
+    for _ in range(250):
+        words = ["".join(draw.choices("abc", k=draw.randint(3, 7))) for _ in range(draw.randint(1, 2))]
+        addresses.append(" ".join([str(draw.randint(1, 2)), *words]))
+    book = spark.createDataFrame([("P", str(i), a) for i, a in enumerate(addresses)],
+                                 "portfolio_id string, mandate_id string, address string")
+    spelled = sorted(set(addresses[3:]))
+    group = {a: a for a in spelled}
+    for i, a in enumerate(spelled):
+        for b in spelled[i + 1:]:
+            if one_letter_apart(a, b) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {x: low if g == high else g for x, g in group.items()}
+    sizes, spellings = Counter(group[a] for a in addresses[3:]), Counter(group.values())
+    want = {(str(i), group[a], sizes[group[a]]) for i, a in enumerate(addresses)
+            if a in group and spellings[group[a]] > 1}
+    assert 0 < len(want) < len(addresses)
+    got = plan.near_duplicate_addresses(book).collect()
+    assert {(r.mandate_id, r.place_key, r.n_entries) for r in got} == want
+    assert len(got) == len(want)
