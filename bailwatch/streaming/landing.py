@@ -29,7 +29,8 @@ FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content
 CATALOG_SCHEMA = f"portfolio_id string, kind string, {FILE_SCHEMA}, _bucket int"
 CATALOG_BUCKETS = 64
 """Hash buckets of the catalog: a batch reads back only the buckets of the
-portfolios it touched, pruned by folder."""
+portfolios it touched, pruned by folder. A stream keeps the number it started
+with."""
 
 
 def read_file_table_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
@@ -69,8 +70,9 @@ class LandingMessages:
     """Catalog and message table of one landing stream, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date, sender: str,
-                 recipient: str, preset: str = "as_written"):
+                 recipient: str, preset: str = "as_written", buckets: int = CATALOG_BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.as_of, self.sender, self.recipient, self.preset = as_of, sender, recipient, preset
         self.catalog_path = f"{self.root}/catalog"
@@ -80,12 +82,10 @@ class LandingMessages:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Catalog the batch's workbooks and rebuild the portfolios it touched."""
         classified = wb.discover(batch).select("portfolio_id", "kind", "path")
-        arrived = (batch.join(classified, "path")
-                   .withColumn("_bucket", state.bucket_of(F.col("portfolio_id"), CATALOG_BUCKETS))
-                   .select("portfolio_id", "kind", *FILE_COLUMNS, "_bucket"))
-        arrived.persist()
-        arrived.write.mode("append").partitionBy("_bucket").parquet(self.catalog_path)
-        # at most CATALOG_BUCKETS small ints reach the driver
+        arrived = state.store_batch(
+            batch.join(classified, "path").select("portfolio_id", "kind", *FILE_COLUMNS),
+            batch_id, self.catalog_path, self.buckets)
+        # one small int for each bucket reaches the driver
         buckets = [r["_bucket"] for r in arrived.select("_bucket").distinct().collect()]
         if buckets:
             touched = state.touched_portfolios(arrived)
@@ -97,7 +97,6 @@ class LandingMessages:
                              scratch_dir=f"{self.root}/scans/batch={batch_id}")
             messages = run.messages(self.as_of, self.sender, self.recipient)
             state.replace_portfolios(messages.select(*OUTBOX_COLUMNS), touched, self.result_path)
-        arrived.unpersist()
 
     def start(self, files_stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (files_stream.writeStream.foreachBatch(self.process)

@@ -7,8 +7,8 @@ appends its rows to a row store and rebuilds only the portfolios it
 touched, from their stored rows, replacing their watchlist partitions.
 Copies of a row collapse in the rebuild, which treats rows equal in
 ``(portfolio_id, row_no)`` as one. The stream's checkpoint records which
-source files were taken; a batch replayed after a restart appends its rows
-again (harmless copies) and rewrites the same partitions.
+source files were taken; a batch replayed after a restart writes its own
+folder of the store and the same partitions again.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ WATCHLIST_SCHEMA = ("portfolio_id string, mandate_id string, lease_type string,
 ADDRESS, REGISTER = "address", "register"
 STORE_BUCKETS = 64
 """Hash buckets of the row store: a batch reads back only the buckets of
-the portfolios it touched, pruned by folder."""
+the portfolios it touched, pruned by folder. Large portfolio sets want more;
+a stream keeps the number it started with."""
 
 
 def sheet_rows(address: DataFrame, register: DataFrame) -> DataFrame:
@@ -48,8 +49,10 @@ def sheet_rows(address: DataFrame, register: DataFrame) -> DataFrame:
 class SheetWatchlist:
     """Row store and watchlist table of one stream, under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.date, preset: str = "as_written"):
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date, preset: str = "as_written",
+                 buckets: int = STORE_BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.as_of = as_of
         self.preset = preset
@@ -63,18 +66,15 @@ class SheetWatchlist:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's rows and rebuild the portfolios it touched."""
-        batch = batch.withColumn("_bucket", state.bucket_of(F.col("portfolio_id"), STORE_BUCKETS))
-        batch.persist()
-        batch.write.mode("append").partitionBy("_bucket").parquet(self.rows_path)
-        touched = state.touched_portfolios(batch)
-        # at most STORE_BUCKETS small ints reach the driver
-        buckets = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
+        arrived = state.store_batch(batch, batch_id, self.rows_path, self.buckets)
+        touched = state.touched_portfolios(arrived)
+        # one small int for each bucket reaches the driver
+        buckets = [r["_bucket"] for r in arrived.select("_bucket").distinct().collect()]
         rows = self.stored_rows(buckets).join(touched, "portfolio_id", "left_semi")
         address = rows.where(F.col("sheet") == ADDRESS).select(*ADDRESS_COLUMNS)
         register = rows.where(F.col("sheet") == REGISTER).select(*REGISTER_COLUMNS)
         watchlist = LeaseModel(address, register, self.preset).watchlist(as_date(self.as_of))
         state.replace_portfolios(watchlist, touched, self.result_path)
-        batch.unpersist()
 
     def start(self, address_stream: DataFrame, register_stream: DataFrame,
               available_now: bool = True) -> StreamingQuery:

@@ -50,6 +50,18 @@ def bucket_of(key, buckets: int):
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def store_batch(batch: DataFrame, batch_id: int, path: str, buckets: int) -> DataFrame:
+    """Add a micro-batch to the store under ``path``, by hash bucket of its
+    portfolios, and return it as stored, with its ``_bucket``. Each batch has a
+    folder of its own, so replaying one replaces its rows."""
+    folder = f"{path}/_batch={batch_id}"
+    (batch.withColumn("_bucket", bucket_of(F.col(PARTITION), buckets))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("_bucket").parquet(folder))
+    schema = ", ".join(f"`{name}` {dtype}" for name, dtype in batch.dtypes)
+    return batch.sparkSession.read.schema(f"{schema}, _bucket int").parquet(folder)
+
+
 def touched_portfolios(*batches: DataFrame) -> DataFrame:
     """Distinct portfolio ids of the given batch frames."""
     ids = None

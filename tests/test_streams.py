@@ -8,10 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from bailwatch.functions.dates import as_date
 from bailwatch.jobs import DEFAULT_AS_OF, DEFAULT_RECIPIENT, DEFAULT_SENDER
 from bailwatch.jobs.leases import model
 from bailwatch.jobs.workbooks import LandingRun
 from bailwatch.sources import workbooks as wb
+from bailwatch.sources.sheets import SheetTables
 from bailwatch.streaming import landing, sheets
 
 
@@ -109,3 +111,14 @@ def test_landing_stream_waits_for_the_missing_workbook(spark, small_tables, tmp_
     assert pid not in {r.portfolio_id for r in run().collect()}
     land(files.where(F.col("path") == address), src, "last", staging)
     assert pid in {r.portfolio_id for r in run().collect()}
+
+
+def test_replayed_batch_replaces_its_rows(spark, small_tables, tmp_path):
+    tables = SheetTables(spark, small_tables)
+    batch = sheets.sheet_rows(tables.address_sheet, tables.register_sheet)
+    watch = sheets.SheetWatchlist(spark, str(tmp_path), DEFAULT_AS_OF, buckets=4)
+    watch.process(batch, 0)
+    first = rows(watch.current())
+    watch.process(batch, 0)
+    assert watch.stored_rows().count() == batch.count()
+    assert rows(watch.current()) == first == rows(model(spark, small_tables).watchlist(as_date(DEFAULT_AS_OF)))
