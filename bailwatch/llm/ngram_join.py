@@ -9,7 +9,8 @@ Three steps find every link without comparing all documents:
    candidate group around the smallest of them.
 3. Each group's texts meet once, and a prefix tree of their ordered shingles
    links them (``prefix_tree``). Groups too large for one task are cut into
-   blocks, and every pair of blocks meets.
+   blocks, and every pair of blocks meets. Where links are counted, a pair
+   that meets in several groups counts in the first of them only.
 
 Links join into components. Sets are named by 64-bit hashes.
 """
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bailwatch.llm.prefix_tree import link_sets
+from bailwatch.llm.prefix_tree import count_links, link_sets
 from bailwatch.llm.textbytes import mix, shingles
 from bailwatch.operators.components import smallest_reachable
 from bailwatch.session import ship_package, store
@@ -155,21 +156,35 @@ def candidate_groups(documents: DataFrame, words: int, percent: int, lists: int)
             .groupBy("list").applyInArrow(gather, "hub long, name long").distinct())
 
 
-def verified_links(documents: DataFrame, sets: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(a, b)`` links between set names, enough to join every component."""
+def verified_links(documents: DataFrame, sets: DataFrame, groups: DataFrame, words: int, percent: int,
+                   counted: bool = False) -> DataFrame:
+    """``(a, b)`` links between set names, enough to join every component.
+
+    If ``counted``, a third column ``links`` adds up, over all rows of ``a``, to
+    the documents with other sets that link with it; ``b`` may then be ``a``.
+    """
     members = groups.union(groups.select("hub", F.col("hub").alias("name")).distinct())
     # one document stands for all with the same set
-    chosen = sets.groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    chosen = sets.groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                                       F.count("*").alias("copies"))
+    if counted:
+        chosen = chosen.join(members.groupBy("name").agg(F.collect_list("hub").alias("hubs")), "name")
     members = members.join(chosen, "name")
     blocks = members.groupBy("hub").agg(F.sum("n_shingles").alias("all"), F.count("*").alias("sets")).select(
         "hub", F.greatest(F.ceil(F.col("all") / BLOCK_SHINGLES), F.ceil(F.col("sets") / BLOCK_SETS)).alias("blocks"))
     block = F.pmod(F.xxhash64("name"), F.col("blocks"))
     cells = (members.join(blocks, "hub").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("hub", "name", F.col("doc_id").alias("member"),
-                     F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")))
+             .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")}))
+    carried = ["hub", "row", "column", "name"]
+    if counted:
+        # two sets meet before in a smaller hub of both, and those of one block in the cell of that block alone
+        before = F.filter("hubs", lambda hub: hub < F.col("hub"))
+        alone = F.when(F.col("row") == F.col("column"), F.array().cast("array<long>")).otherwise(F.array("block"))
+        cells, carried = cells.withColumn("met", F.concat(before, alone)), [*carried, "copies", "met"]
+    cells = cells.select(*carried, F.col("doc_id").alias("member"))
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
-    met = cells.join(texts, F.col("member") == F.col("doc_id")).select("hub", "row", "column", "name", "text")
+    met = cells.join(texts, F.col("member") == F.col("doc_id")).select(*carried, "text")
 
     def link(table: pa.Table) -> pa.Table:
         names = table["name"].to_numpy()
@@ -177,17 +192,29 @@ def verified_links(documents: DataFrame, sets: DataFrame, groups: DataFrame, wor
         other = found != np.arange(len(found))
         return pa.table({"a": pa.array(names[other]), "b": pa.array(names[found[other]])})
 
-    return met.groupBy("hub", "row", "column").applyInArrow(link, "a long, b long").distinct()
+    def count(table: pa.Table) -> pa.Table:
+        names = table["name"].to_numpy()
+        found, links = count_links(list(shingles(table["text"], words)), percent, table["copies"].to_numpy(),
+                                   table["met"].to_pylist())
+        some = links > 0
+        return pa.table({"a": pa.array(names[some]), "b": pa.array(names[found[some]]), "links": pa.array(links[some])})
+
+    cell = met.groupBy("hub", "row", "column")
+    if counted:
+        return cell.applyInArrow(count, "a long, b long, links long")
+    return cell.applyInArrow(link, "a long, b long").distinct()
 
 
-def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT,
+                    counted: bool = False) -> DataFrame:
     """Components of the documents of ``doc_id, text`` under near duplication.
 
     Two documents link when 100 * intersection >= ``percent`` * union of their
     sets of ``words``-word shingles, A-Z lower-cased. A shorter text has its
     whole word sequence as its one shingle; a null text or one without words
     has none and links with nothing. Returns ``doc_id, n_shingles,
-    component_id`` (the smallest doc_id reachable by links, itself included).
+    component_id`` (the smallest doc_id reachable by links, itself included) and, if ``counted``, ``n_links``, the
+    number of other documents it links with. Components alone take less work.
     Ids are expected to be unique; other columns are ignored; an empty table
     gives an empty result.
     """
@@ -197,20 +224,30 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     lists = max(16, total // LIST_SIGNATURES)
     groups = store(candidate_groups(documents, words, percent, lists), "candidates")
     filled = sets.where("n_shingles > 0")
-    linked = smallest_reachable(verified_links(documents, filled, groups, words, percent))
+    links = verified_links(documents, filled, groups, words, percent, counted)
+    if counted:
+        links = store(links, "links")
+    linked = smallest_reachable(links)
     first = filled.groupBy("name").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     component = F.coalesce("b", "name")
     named = first.join(linked, F.col("name") == F.col("a"), "left").select(
         "name", component.alias("component"), "first_id", "copies")
+    extra = []
+    if counted:
+        others = links.groupBy(F.col("a").alias("name")).agg(F.sum("links").alias("links"))
+        named = named.join(others, "name", "left").withColumn(
+            "n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        extra = ["n_links"]
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("members"))
     # documents alone in their component need no lookup; the key is renamed by a
     # hash so that the rows of one large component can be split
     joined = named.join(ids.where("members > 1"), "component").select(
-        F.xxhash64("name").alias("key"), F.col("name").alias("of"), "component_id")
+        F.xxhash64("name").alias("key"), F.col("name").alias("of"), "component_id", *extra)
     return (sets.withColumn("key", F.xxhash64("name"))
             .join(joined.withColumnRenamed("key", "of_key"),
                   (F.col("key") == F.col("of_key")) & (F.col("name") == F.col("of")) & (F.col("n_shingles") > 0), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in extra)))
 
 
 def keep_first_of_each(documents: DataFrame) -> DataFrame:
@@ -221,5 +258,5 @@ def keep_first_of_each(documents: DataFrame) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Components of documents that share nine tenths of their 3-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90)
+    """Links and components of documents that share nine tenths of their 3-word shingles."""
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=3, percent=90, counted=True)

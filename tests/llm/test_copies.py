@@ -93,6 +93,19 @@ def test_large_groups_meet_in_blocks(documents, monkeypatch):
     assert [r["component_id"] for r in got] == _components(sets, 80)
 
 
+def test_every_link_is_counted_once(documents, monkeypatch):
+    texts = [None, "", "one", "One", *_edited_texts(4, 90)]
+    table = documents([(i, t, "s", "en") for i, t in enumerate(texts)])
+    sets = [_shingles(t, 3) for t in texts]
+    expected = [sum(1 for j, b in enumerate(sets) if i != j and a and b and 100 * len(a & b) >= 80 * len(a | b))
+                for i, a in enumerate(sets)]
+    for block_sets in (ngram_join.BLOCK_SETS, 7):
+        monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
+        got = ngram_join.near_duplicates(table, 3, 80, counted=True).orderBy("doc_id").collect()
+        assert [r["n_links"] for r in got] == expected
+        assert [r["component_id"] for r in got] == _components(sets, 80)
+
+
 def test_one_of_each_near_copy_stays_with_all_columns(documents):
     text = " ".join(f"w{i}" for i in range(100))
     table = documents([(5, text, "s", "en"), (3, text + " end", "s", "en"), (9, None, None, None), (8, "", None, None)])
