@@ -74,9 +74,13 @@ def duplicate_groups(documents: DataFrame,
 
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that stay, with all their columns."""
-    dropped = duplicate_groups(documents).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """One row of each group of equal texts, with all its columns: that with
+    the largest id. Ids may be null or repeated; no other row depends on them."""
+    # the rows are stored with a number each, which tells them apart
+    numbered = store(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = duplicate_groups(numbered.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    dropped = groups.where("not kept").select(F.col("doc_id._row").alias("_dropped"))
+    return numbered.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -252,9 +252,16 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
 
 def keep_first_of_each(documents: DataFrame) -> DataFrame:
     """The documents left when one of each component of near duplicates stays,
-    the one with the smallest id; all columns are kept."""
-    dropped = near_duplicates(documents).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    the one with the smallest id; all columns are kept. Ids may be null or
+    repeated; only rows equal in both id and text stay or go together."""
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates(documents.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = documents.select(row.alias("row"), "doc_id")
+    members = store(found.join(ids, "row"), "near_copies")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select(F.col("first.row").alias("row"))
+    dropped = members.join(first, "row", "left_anti").select(F.col("row").alias("_dropped"))
+    return documents.join(dropped, row == F.col("_dropped"), "left_anti")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

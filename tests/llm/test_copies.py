@@ -126,6 +126,18 @@ def test_equal_texts_group_and_the_largest_id_stays(documents):
     assert sorted(r["doc_id"] for r in exact_dedup.drop_duplicates(table).collect()) == [1, 2, 4, 6, 7, 8]
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_alone(documents):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, "a"), (None, "a"), (None, "b"), (2, "c"), (2, "a"), (3, "d"), (3, "d"), (4, long), (5, long + " end"), (5, "e")]
+    table = documents([(i, t, "s", "en") for i, t in rows])
+    once = exact_dedup.drop_duplicates(table)
+    assert once.columns == table.columns
+    expected = [(None, "b"), (2, "a"), (2, "c"), (3, "d"), (4, long), (5, "e"), (5, long + " end")]
+    assert sorted(((r["doc_id"], r["text"]) for r in once.collect()), key=str) == sorted(expected, key=str)
+    kept = ngram_join.keep_first_of_each(once).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted(expected[:-1], key=str)
+
+
 def test_chunks_rebuild_the_text_and_colliding_identifiers_are_replaced(documents):
     texts = ["One. " * 300, "Two. " * 300, "ab\n" * 5000, "é" * 10000, "no end"]
     table = documents([(i, t, "s", "en") for i, t in enumerate(texts)])
