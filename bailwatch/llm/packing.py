@@ -2,12 +2,15 @@
 
 Best-fit decreasing over bins of variable capacity: pieces go, longest first,
 into the open bin they fill best, whatever its capacity. When none has room, a
-new bin opens with the capacity that costs least per word it can still expect
+new bin opens with the capacity that costs least per token it can still expect
 to hold. At the end every bin shrinks to the smallest permitted capacity that
 holds its contents, so the lengths are chosen jointly with the packing.
 
 Bins never span shards: pieces are spread over shards of a few thousand by a
 hash, enough for a close packing, and the shards are packed in parallel.
+
+Lengths are tokens of the vocabulary the model is trained with, so a sequence
+fits the model's context whatever the language of its texts.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bailwatch.llm.mixing import word_count
+from bailwatch.llm.token_counts import count_tokens, default_vocabulary
 from bailwatch.session import ship_package, store
 
 CAPACITIES = (512, 1024, 2048, 4096)
@@ -34,13 +37,13 @@ def pack_lengths(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
 
     Returns per piece its bin (numbered from 0), the place in the bin at which
     it starts, and the final capacity of that bin. ``sequence_cost`` is what a
-    sequence costs beside its capacity, in words.
+    sequence costs beside its capacity, in tokens.
     """
     sizes = sorted(capacities)
     left = int(sum(lengths))
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     used: list[int] = []
-    room: list[tuple[int, int]] = []  # (free words, bin), ascending
+    room: list[tuple[int, int]] = []  # (free tokens, bin), ascending
     for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
         n = int(lengths[i])
         at = bisect_left(room, (n, -1))
@@ -60,26 +63,28 @@ def pack_lengths(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
 
 
 def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES,
-                   shard_pieces: int = SHARD_PIECES) -> DataFrame:
-    """Pack every document of ``doc_id, text``, measured in words.
-
-    A document longer than the largest capacity is cut into pieces. Returns a
-    row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (its first word in
-    the document), ``length``, ``sequence_id``, ``position`` (its first word in
-    the sequence) and ``capacity`` of the sequence. A document without words
+                   shard_pieces: int = SHARD_PIECES, vocabulary: str | None = None) -> DataFrame:
+    """Pack every document of ``doc_id, text``, measured in tokens.
+
+    Tokens are those of the ``vocabulary`` file, by default the one that
+    ``default_vocabulary`` names; every executor must find it at that path. A
+    document longer than the largest capacity is cut between tokens. Returns a
+    row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (its first token in
+    the document), ``length``, ``sequence_id``, ``position`` (its first token in
+    the sequence) and ``capacity`` of the sequence. A document without tokens
     (null or empty text) has one row of length 0 in no sequence. Repeated rows
     are packed each; other columns are ignored; an empty table gives an empty
     result.
     """
     ship_package(documents.sparkSession)
     largest = max(capacities)
-    sized = documents.select("doc_id", word_count("text").alias("words"))
+    sized = count_tokens(documents, vocabulary or default_vocabulary()).select("doc_id", "n_tokens")
     pieces = sized.select(
-        "doc_id", "words", F.explode(F.sequence(
-            F.lit(0).cast("long"), F.greatest(F.floor((F.col("words") - 1) / largest), F.lit(0)))).alias("piece"))
+        "doc_id", "n_tokens", F.explode(F.sequence(
+            F.lit(0).cast("long"), F.greatest(F.floor((F.col("n_tokens") - 1) / largest), F.lit(0)))).alias("piece"))
     pieces = store(pieces.select(
         "doc_id", "piece", (F.col("piece") * largest).alias("start"),
-        F.least(F.lit(largest), F.col("words") - F.col("piece") * largest).cast("long").alias("length")), "pieces")
+        F.least(F.lit(largest), F.col("n_tokens") - F.col("piece") * largest).cast("long").alias("length")), "pieces")
     shards = max(1, -(-pieces.count() // shard_pieces))
     # a repeated document's pieces spread too: the row's place in the stored files tells them apart
     filled = pieces.where("length > 0").withColumn(

@@ -115,6 +115,11 @@ def _counter(path: str) -> TokenCounter:
     return _COUNTERS[path]
 
 
+def default_vocabulary() -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def count_tokens(documents: DataFrame, vocabulary: str, token_limit: int = TOKEN_LIMIT) -> DataFrame:
     """Tokens of every text of ``doc_id, text`` under the vocabulary file,
     which every executor must find at that path.
@@ -138,5 +143,4 @@ def count_tokens(documents: DataFrame, vocabulary: str, token_limit: int = TOKEN
 def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts of all documents; the vocabulary lies in TOKENIZER_DIR
     unless a path is given."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return count_tokens(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
+    return count_tokens(spark.read.parquet(f"{tables_dir}/documents.parquet"), vocabulary or default_vocabulary())

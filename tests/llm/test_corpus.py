@@ -1,5 +1,6 @@
 """Mixing, packing, languages, licenses, tokens, chats, pages and vectors."""
 
+import json
 import os
 import random
 import re
@@ -54,11 +55,19 @@ def test_mix_meets_its_targets(documents):
     assert mixed.count() == sum(r["taken"] // r["size"] for r in got if r["size"])
 
 
-def test_every_word_is_packed_once(documents):
+@pytest.fixture
+def small_vocabulary(tmp_path):
+    """Every byte is a token, and so is a w after a space."""
+    path = tmp_path / "vocabulary.json"
+    path.write_text(json.dumps({"model": {"merges": [["\u0120", "w"]]}}))
+    return str(path)
+
+
+def test_every_word_is_packed_once(documents, small_vocabulary):
     pick = random.Random(6)
     sizes = [0, 1, 4096, 4097, 9000, *(pick.randint(1, 900) for _ in range(200))]
-    table = documents([(i, "w " * n if n else None, "s", "en") for i, n in enumerate(sizes)])
-    got = packing.pack_documents(table, shard_pieces=60).collect()
+    table = documents([(i, " w" * n if n else None, "s", "en") for i, n in enumerate(sizes)])
+    got = packing.pack_documents(table, shard_pieces=60, vocabulary=small_vocabulary).collect()
     words, sequences = dict.fromkeys(range(len(sizes)), 0), {}
     for r in sorted(got, key=lambda r: (r["doc_id"], r["piece"])):
         assert r["start"] == words[r["doc_id"]]
@@ -75,6 +84,14 @@ def test_every_word_is_packed_once(documents):
     assert sum(sizes) / sum(c for _, c in sequences) > 0.95
 
 
+def test_sequences_are_measured_in_tokens(documents, small_vocabulary):
+    texts = ["语" * 3000, " w" * 10, "abc", None]
+    table = documents([(i, t, "s", "en") for i, t in enumerate(texts)])
+    got = packing.pack_documents(table, vocabulary=small_vocabulary).orderBy("doc_id", "piece").collect()
+    assert [(r["doc_id"], r["start"], r["length"]) for r in got] == [
+        (0, 0, 4096), (0, 4096, 4096), (0, 8192, 808), (1, 0, 10), (2, 0, 3), (3, 0, 0)]
+
+
 def _invented(pick, letters, n):
     return " ".join("".join(pick.choices(letters, k=pick.randint(2, 8))) for _ in range(n))
 
@@ -191,10 +208,10 @@ def test_vector_search_recall_and_odd_vectors(spark):
     assert vector_search.nearest_vectors(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
-def test_empty_tables(documents, spark):
+def test_empty_tables(documents, spark, small_vocabulary):
     none = documents([])
     assert mixing.mix_report(none).count() == mixing.mix_documents(none).count() == 0
-    assert packing.pack_documents(none).count() == 0
+    assert packing.pack_documents(none, vocabulary=small_vocabulary).count() == 0
     assert language_id.identify_languages(none).count() == 0
     assert license_scan.license_report(none).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
