@@ -3,14 +3,16 @@
 Every element of the parsed page gets a density: its characters per tag,
 scaled down the more of them lie in links. The element whose children's
 densities sum highest holds the article. The lowest density on the path from
-there to the body is the threshold above which other parts count as content
-too. Elements that by name or class are menus, adverts, comments and the like
-are taken out before.
+there to the body is the threshold above which the parts beside that path count
+as content too; below it, those made of plain text still do and those made of
+links do not. Menus, forms and the like are taken out before, and so are parts
+whose class says advert, comments or similar, unless they hold most of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from math import e, log
 
@@ -52,31 +54,40 @@ _ASIDE_WORDS = frozenset(
     "promo promoted promotion recommended related replies reply respond rail search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription taboola teaser toolbar widget widgets".split())
 _NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
+# Names beginning so tell what the page around an element has or lacks.
+_ABOUT_OTHERS = re.compile(r"(?:^|\s)(?:has|have|with|without|no|not|show|hide)[-_]\S*", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "aside", "parts", "chars", "link_chars", "tags", "link_tags", "density", "density_sum")
+    """``aside``: not part of the article. ``named_aside``: perhaps not, by its class."""
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside, self.parts = tag, parent, aside, []
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+    __slots__ = ("tag", "parent", "aside", "named_aside", "holds_article", "parts", "own", "size", "chars", "link_chars", "tags", "link_tags",
+                 "density", "density_sum")
+
+    def __init__(self, tag: str, parent: Element | None, aside: bool = False, named_aside: bool = False):
+        self.tag, self.parent, self.aside, self.named_aside, self.parts = tag, parent, aside, named_aside, []
+        self.own = self.size = self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
+        self.holds_article = False
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
+def _judge(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is an aside by what it is, and whether by its class or id."""
     if tag in _ASIDE_TAGS:
-        return True
+        return True, False
+    named = False
     if tag in ("html", "body", "main") or not attributes:
-        return False
+        return False, False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
+            return True, False
         if name == "role" and value.lower() in _ASIDE_ROLES:
-            return True
-        if name in ("class", "id") and any(w.lower() in _ASIDE_WORDS for w in _NAME_PART.findall(value)):
-            return True
-    return False
+            return True, False
+        if name in ("class", "id"):
+            words = _NAME_PART.findall(_ABOUT_OTHERS.sub("", value))
+            named = named or any(w.lower() in _ASIDE_WORDS for w in words)
+    return False, named
 
 
 def parse(html: str) -> list[Element]:
@@ -85,6 +96,15 @@ def parse(html: str) -> list[Element]:
     as browsers do in the common cases."""
     root = Element("html", None)
     elements, node, at = [root], root, 0
+    open_tags: Counter[str] = Counter()  # spares most searches through the open elements
+
+    def close(upto: Element) -> Element:
+        inner = node
+        while inner is not upto:
+            open_tags[inner.tag] -= 1
+            inner = inner.parent
+        return upto
+
     for m in _TOKEN.finditer(html):
         if m.start() > at:
             node.parts.append(unescape(html[at:m.start()]))
@@ -94,26 +114,27 @@ def parse(html: str) -> list[Element]:
             continue
         tag = tag.lower()
         if m[2]:
-            if tag in _VOID:
+            if not open_tags[tag]:
                 continue
             up = node
             while up is not root and up.tag != tag and not (tag not in _BLOCK and up.tag in _BLOCK):
                 up = up.parent
             if up is not root and up.tag == tag:
-                node = up.parent
+                node = close(up.parent)
             continue
-        if tag in _ENDS:
+        if tag in _ENDS and any(open_tags[t] for t in _ENDS[tag][0]):
             closes, bounds = _ENDS[tag]
             up = node
             while up is not root and up.tag not in bounds and up.tag not in closes:
                 up = up.parent
             if up is not root and up.tag in closes:
-                node = up.parent
-        child = Element(tag, node, _is_aside(tag, m[4] or ""))
+                node = close(up.parent)
+        child = Element(tag, node, *_judge(tag, m[4] or ""))
         node.parts.append(child)
         elements.append(child)
         if tag not in _VOID and not (m[4] or "").endswith("/"):
             node = child
+            open_tags[tag] += 1
     if at < len(html):
         node.parts.append(unescape(html[at:]))
     return elements
@@ -135,7 +156,7 @@ def _measure(elements: list[Element]) -> None:
         if x.aside:
             x.chars = x.tags = x.link_chars = x.link_tags = 0
         else:
-            x.chars += sum(len("".join(p.split())) for p in x.parts if type(p) is str)
+            x.chars += x.own
             if x.tag == "a":
                 x.link_chars, x.link_tags = x.chars, x.link_tags + 1
         if x.parent is not None and not x.aside:
@@ -153,41 +174,43 @@ def _measure(elements: list[Element]) -> None:
                 x.parent.density_sum += x.density
 
 
-def _shelter(elements: list[Element]) -> None:
-    """An element that holds the article is no aside, whatever its class says."""
+def _settle_asides(elements: list[Element]) -> None:
+    """Decide about the parts that are asides by their class only. One that
+    holds an article is a container, and so is one that holds most of a page
+    without articles."""
+    for x in reversed(elements):
+        x.own = sum(len("".join(p.split())) for p in x.parts if type(p) is str)
+        x.size = 0 if x.aside else x.size + x.own
+        if x.parent is not None:
+            x.parent.size += x.size
+            if not x.aside and (x.holds_article or (x.tag in ("article", "main", "h1") and not x.named_aside)):
+                x.parent.holds_article = True
+    marked = any(x.tag in ("article", "main") and not x.aside and x.size for x in elements)
     for x in elements:
-        if x.tag in ("article", "main", "h1") and not x.aside:
-            up = x.parent
-            while up is not None and up.tag not in _ASIDE_TAGS:
-                up.aside, up = False, up.parent
+        x.aside = x.aside or (x.named_aside and not x.holds_article and (marked or 2 * x.size <= elements[0].size))
 
 
-def main_elements(elements: list[Element]) -> list[Element]:
-    """The elements that hold the article, in document order, none in another."""
-    _shelter(elements)
+def main_element(elements: list[Element]) -> Element | None:
+    """The element that holds the article. What lies in it and does not belong
+    to the article is marked as an aside."""
+    _settle_asides(elements)
     _measure(elements)
     body = next((x for x in elements if x.tag == "body"), elements[0])
     best = max((x for x in elements if x.chars), key=lambda x: x.density_sum or x.density * 1e-9, default=None)
     if best is None:
-        return []
-    threshold, up = best.density, best
-    while up is not None and up is not body:
-        up = up.parent
-        if up is not None:
-            threshold = min(threshold, up.density)
-    article, up = None, best
-    while up is not None:
-        article, up = (up if up.tag in ("article", "main") and article is None else article), up.parent
-    if article is not None:
-        return [article]
-    # beside the best subtree, the blocks next to its path that are as dense
-    chosen, up = [best], best
-    while up is not body and up.parent is not None:
-        chosen += [x for x in up.parent.parts if type(x) is Element and x is not up and not x.aside
-                   and (x.density >= threshold > 0 or x.tag in ("h1", "h2"))]
-        up = up.parent
-    wanted = {id(x) for x in chosen}
-    return [x for x in elements if id(x) in wanted]
+        return None
+    path = [best]
+    while path[-1] is not body and path[-1].parent is not None:
+        path.append(path[-1].parent)
+    for x in path:
+        if x.tag in ("article", "main"):
+            return x
+    threshold = min(x.density for x in path)
+    for inner, outer in zip(path, path[1:]):
+        for x in outer.parts:
+            if type(x) is Element and x is not inner and x.density < threshold and 2 * x.link_chars > x.chars:
+                x.aside = True
+    return path[-1]
 
 
 def main_text(html: str | None) -> str:
@@ -203,22 +226,22 @@ def main_text(html: str | None) -> str:
             blocks.append(text)
         line.clear()
 
-    for top in main_elements(parse(html)):
-        stack: list = [top]
-        while stack:
-            part = stack.pop()
-            if part is None:
+    top = main_element(parse(html))
+    stack: list = [top] if top else []
+    while stack:
+        part = stack.pop()
+        if part is None:
+            end_block()
+        elif type(part) is str:
+            line.append(part)
+        elif part.tag == "br":
+            line.append(" ")
+        elif not part.aside:
+            if part.tag in _BLOCK:
                 end_block()
-            elif type(part) is str:
-                line.append(part)
-            elif part.tag == "br":
-                line.append(" ")
-            elif not part.aside:
-                if part.tag in _BLOCK:
-                    end_block()
-                    stack.append(None)
-                stack.extend(reversed(part.parts))
-        end_block()
+                stack.append(None)
+            stack.extend(reversed(part.parts))
+    end_block()
     return "\n\n".join(blocks)
 
 
