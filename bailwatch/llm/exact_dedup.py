@@ -75,12 +75,27 @@ def duplicate_groups(documents: DataFrame,
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with all its columns: that with
-    the largest id. Ids may be null or repeated; no other row depends on them."""
-    # the rows are stored with a number each, which tells them apart
-    numbered = store(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = duplicate_groups(numbered.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
-    dropped = groups.where("not kept").select(F.col("doc_id._row").alias("_dropped"))
-    return numbered.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")
+    the largest id, or one of them. Ids may be null or repeated; no other row
+    depends on them. An empty table stays empty."""
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "text")
+    groups = duplicate_groups(rows.select("doc_id", "text"))
+    ids = store(groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if("kept").alias("n_kept"))
+                .where("n_kept < n or n > 1"), "copied_ids")
+    all_go = F.col("doc_id").isNotNull() & (F.col("n_kept") == 0)
+    gone = ids.where(all_go).select(F.col("doc_id").alias("gone_id"))
+    kept = rows.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti").select("doc_id", "row")
+    several = ids.where(~all_go).select(F.col("doc_id").alias("several_id"))
+    if not several.isEmpty():
+        # ids of more than one row, or null: here the text decides with the id
+        of_several = F.col("doc_id").eqNullSafe(F.col("several_id"))
+        stay = groups.where("kept").join(several, of_several, "left_semi").select(
+            F.col("doc_id").alias("stay_id"), F.col("text_sha256").alias("stay_sha"))
+        judged = (rows.join(several, of_several, "left_semi")
+                  .select("doc_id", "row", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
+                  .join(stay, F.col("doc_id").eqNullSafe(F.col("stay_id")) & (F.col("sha") == F.col("stay_sha")), "left_semi")
+                  .dropDuplicates(["doc_id", "sha"]))
+        kept = kept.join(several, of_several, "left_anti").unionByName(judged.drop("sha"))
+    return kept.select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bailwatch.llm.textbytes import mix, row_blocks, text_buffers
@@ -144,6 +144,10 @@ def learn_filters(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     return LanguageFilters.of({lang: found.get(lang, np.zeros(0, np.uint64)) for lang in counts})
 
 
+def _readable() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``documents`` with ``lang_pred`` and its ``score`` from 0 to 1.
 
@@ -161,13 +165,12 @@ def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
             [pa.array(np.array(filters.languages, object)[best], pa.string()),
              pa.array(shares[np.arange(len(best)), best])], ["lang_pred", "score"])
 
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not filters.languages:
         return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     found = documents.withColumn("_found", predict("text"))
     return found.withColumns({
-        "lang_pred": F.when(readable, F.col("_found.lang_pred")).otherwise(UNKNOWN),
-        "score": F.when(readable, F.col("_found.score")).otherwise(0.0)}).drop("_found")
+        "lang_pred": F.when(_readable(), F.col("_found.lang_pred")).otherwise(UNKNOWN),
+        "score": F.when(_readable(), F.col("_found.score")).otherwise(0.0)}).drop("_found")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -186,10 +189,17 @@ def identify_languages(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents written in some language; those without any letter go."""
-    filters = learn_filters(documents.where(~held_out()))
-    row = F.struct(*(documents[c] for c in documents.columns)).alias("row")
-    return identify(documents.select(row, "text"), filters).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """The documents written in some language; those without any letter go.
+
+    The languages are learned from the documents that name theirs. If none
+    does, every text with a letter stays. Repeated rows stay or go together,
+    all columns are kept, and an empty table stays empty.
+    """
+    filters = learn_filters(documents)
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    if not filters.languages:
+        return rows.where(_readable()).select("row.*")
+    return identify(rows, filters).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

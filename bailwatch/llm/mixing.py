@@ -170,11 +170,12 @@ def mix_report(documents: DataFrame) -> DataFrame:
 
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mixed corpus: the rows of ``documents``, all columns kept, each as
-    many times as the mix takes it (documents without words never)."""
+    many times as the mix takes it (documents without words never). Rows
+    repeated under one id are taken alike; an empty table stays empty."""
     docs = store(_sized(documents), "mixing_sizes")
     plan = mixing_plan(docs)
     ids = documents.select("doc_id", "source", letter_share("text").alias("weight"),
-                           word_count("text").alias("size"), F.struct(*(documents[c] for c in documents.columns)).alias("row"))
+                           word_count("text").alias("size"), F.struct("*").alias("row"))
     keyed = ids.withColumn("key", sampling_key(F.col("doc_id"), F.col("weight")))
     mixed = copies_taken(keyed, plan).where("copies > 0 and size > 0")
     return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -260,8 +260,9 @@ def keep_first_of_each(documents: DataFrame) -> DataFrame:
     members = store(found.join(ids, "row"), "near_copies")
     first = members.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select(F.col("first.row").alias("row"))
-    dropped = members.join(first, "row", "left_anti").select(F.col("row").alias("_dropped"))
-    return documents.join(dropped, row == F.col("_dropped"), "left_anti")
+    dropped = members.join(first, "row", "left_anti").select(F.col("row").alias("dropped"))
+    rows = documents.select(F.struct("*").alias("row"), row.alias("key"))
+    return rows.join(dropped, F.col("key") == F.col("dropped"), "left_anti").select("row.*")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
