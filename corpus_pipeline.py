@@ -14,7 +14,7 @@ from bailwatch.llm.language_id import keep_identified
 from bailwatch.llm.mixing import mix_documents
 from bailwatch.llm.ngram_join import keep_first_of_each
 from bailwatch.llm.packing import pack_documents
-from bailwatch.session import store
+from bailwatch.session import discard, store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table. What a stage kept is removed
+    once the next one is stored."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, tables_dir), f"pipeline/{name.replace(' ', '_')}")
+        done = store(stage(spark, docs, tables_dir), f"pipeline/{name.replace(' ', '_')}")
+        discard(docs)
+        docs = done
     return docs
