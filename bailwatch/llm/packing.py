@@ -2,9 +2,10 @@
 
 Best-fit decreasing over bins of variable capacity: pieces go, longest first,
 into the open bin they fill best, whatever its capacity. When none has room, a
-new bin opens with the capacity that costs least per token it can still expect
-to hold. At the end every bin shrinks to the smallest permitted capacity that
-holds its contents, so the lengths are chosen jointly with the packing.
+new bin opens with the capacity that costs least per token it can expect to
+hold. Attention makes a sequence's cost grow faster than its length, so a short
+one is cheaper as long as the pieces still to come can fill it. At the end every
+bin shrinks to the smallest permitted capacity that holds its contents.
 
 Bins never span shards: pieces are spread over shards of a few thousand by a
 hash, enough for a close packing, and the shards are packed in parallel.
@@ -15,7 +16,7 @@ fits the model's context whatever the language of its texts.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,36 +29,51 @@ from bailwatch.session import ship_package, store
 
 CAPACITIES = (512, 1024, 2048, 4096)
 SEQUENCE_COST = 64
+ATTENTION_LENGTH = 8192
+"""Length at which attention costs as much as all other work on a token."""
 SHARD_PIECES = 1500
 
 
-def pack_lengths(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
-                 sequence_cost: int = SEQUENCE_COST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sequence_cost(capacity: int | np.ndarray) -> float | np.ndarray:
+    """What a sequence of ``capacity`` tokens costs, in tokens without attention."""
+    return SEQUENCE_COST + capacity + capacity * capacity / ATTENTION_LENGTH
+
+
+def pack_lengths(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack pieces of the given positive lengths, none above the largest capacity.
 
     Returns per piece its bin (numbered from 0), the place in the bin at which
-    it starts, and the final capacity of that bin. ``sequence_cost`` is what a
-    sequence costs beside its capacity, in tokens.
+    it starts, and the final capacity of that bin.
     """
     sizes = sorted(capacities)
-    left = int(sum(lengths))
+    order = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
+    ascending = [int(lengths[i]) for i in reversed(order)]
+    upto = np.concatenate([[0], np.cumsum(ascending)]).tolist()
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     used: list[int] = []
     room: list[tuple[int, int]] = []  # (free tokens, bin), ascending
-    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+    open_room = 0
+    for done, i in enumerate(order, 1):
         n = int(lengths[i])
+
+        def cost_per_token(capacity: int) -> float:
+            # the pieces still to come that fit beside this one, less what open bins will take
+            fitting = upto[min(bisect_right(ascending, capacity - n), len(order) - done)]
+            return sequence_cost(capacity) / (n + min(capacity - n, max(fitting - open_room, 0)))
+
         at = bisect_left(room, (n, -1))
         if at < len(room):
             free, b = room.pop(at)
+            open_room -= free
         else:
-            free = min((c for c in sizes if c >= n), key=lambda c: ((c + sequence_cost) / min(c, left), c))
+            free = min((c for c in sizes if c >= n), key=cost_per_token)
             b = len(used)
             used.append(0)
         bins[i], offsets[i] = b, used[b]
         used[b] += n
-        left -= n
         if free > n:
             insort(room, (free - n, b))
+            open_room += free - n
     final = np.array([sizes[bisect_left(sizes, u)] for u in used], np.int64)
     return bins, offsets, final[bins] if len(used) else bins
 
