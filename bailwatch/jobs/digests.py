@@ -18,6 +18,8 @@ from bailwatch.session import work_folder
 from bailwatch.sources import outbox
 from bailwatch.sources.sheets import SheetTables
 
+DEFAULT_MAX_BYTES = 100_000
+
 
 def _inputs(spark: SparkSession, tables_dir: str, preset: str):
     t = SheetTables(spark, tables_dir)
@@ -83,8 +85,7 @@ def sheets_reminder_run(spark: SparkSession, tables_dir: str, as_of: dt.date | N
     day = as_date(as_of)
     outbox.write_report(rejection_report(m, as_of), report_dir, day)
     outbox.write_outbox(plan.digest(m.joined(), provenance, m.rejected(), day, sender, recipient,
-                                    m.preset), outbox_dir,
-                        responsible=provenance.select("portfolio_id", day.alias("as_of")))
+                                    m.preset), outbox_dir, days=spark.range(1).select(day.alias("as_of")))
     return outbox.read_outbox(spark, outbox_dir, day)
 
 
@@ -99,16 +100,32 @@ def sheets_reminder_run_intended(spark: SparkSession, tables_dir: str,
                                report_dir or work_folder(spark, "reports_intended", scope=tables_dir))
 
 
+def deliverable_reminders(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                          sender: str = DEFAULT_SENDER, recipient: str = DEFAULT_RECIPIENT,
+                          max_bytes: int = DEFAULT_MAX_BYTES, preset: str = "as_written",
+                          outbox_dir: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """The daily run with messages that mail systems accept: each portfolio's
+    message comes in numbered parts of at most ``max_bytes``. Returns the day's
+    parts as stored."""
+    outbox_dir = outbox_dir or work_folder(spark, f"outbox_parts_{preset}", scope=tables_dir)
+    report_dir = report_dir or work_folder(spark, f"reports_parts_{preset}", scope=tables_dir)
+    m, provenance = _inputs(spark, tables_dir, preset)
+    as_of = as_of or dt.date.today()
+    day = as_date(as_of)
+    outbox.write_report(rejection_report(m, as_of), report_dir, day)
+    parts = plan.message_parts(m.joined(), provenance, m.rejected(), day, sender, recipient, max_bytes, m.preset)
+    outbox.write_outbox(parts, outbox_dir, days=spark.range(1).select(day.alias("as_of")))
+    return outbox.read_outbox(spark, outbox_dir, day, outbox.PARTS_SCHEMA)
+
+
 def outbox_roundtrip(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                      sender: str = DEFAULT_SENDER, recipient: str = DEFAULT_RECIPIENT,
                      outbox_dir: str | None = None) -> DataFrame:
     """Write the day's digest into an outbox folder and read the whole
     outbox back."""
     outbox_dir = outbox_dir or work_folder(spark, "outbox_roundtrip", unique=True)
-    provenance = SheetTables(spark, tables_dir).provenance
     outbox.write_outbox(reminder_digest(spark, tables_dir, as_of, sender, recipient), outbox_dir,
-                        responsible=provenance.select("portfolio_id",
-                                                      as_date(as_of).alias("as_of")))
+                        days=spark.range(1).select(as_date(as_of).alias("as_of")))
     return outbox.read_outbox(spark, outbox_dir)
 
 
@@ -125,9 +142,9 @@ def digest_catch_up(spark: SparkSession, tables_dir: str, first_day: dt.date = D
     outbox_dir = outbox_dir or work_folder(spark, f"outbox_catch_up_{preset}", scope=tables_dir)
     m, provenance = _inputs(spark, tables_dir, preset)
     first, last = as_date(first_day), as_date(last_day)
-    days = provenance.select("portfolio_id", F.explode(F.sequence(first, last)).alias("as_of"))
+    days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("as_of"))
     outbox.write_outbox(plan.digest_range(m.joined(), provenance, m.rejected(), first, last, sender,
-                                          recipient, m.preset), outbox_dir, responsible=days)
+                                          recipient, m.preset), outbox_dir, days=days)
     stored = outbox.read_outbox(spark, outbox_dir)
     return stored.where((F.col("as_of") >= first) & (F.col("as_of") <= last))
 

@@ -85,34 +85,41 @@ def chunked_concat(df: DataFrame, group_by: Sequence[str], value: str, day: str,
     return per_day.groupBy(*group_by).agg(*aggs)
 
 
-def rank_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_break: Sequence[str],
-                rank: str = "rank") -> DataFrame:
-    """Number rows 1, 2, ... per group: latest ``day`` first, then
-    ``tie_break`` ascending with nulls first. The first ``tie_break`` column
-    is text.
+def running_total_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_break: Sequence[str],
+                         value: Column, total: str = "total") -> DataFrame:
+    """``value`` summed up to and including each row of its group: latest
+    ``day`` first, then ``tie_break`` ascending with nulls first. The first
+    ``tie_break`` column is text.
 
     A day is cut further by how that text begins, so no task sorts a whole day
-    of a large group. Rows are numbered inside each such range. What comes
-    before it is summed from counts: over the ranges of its day, and over the
+    of a large group. Rows are summed inside each such range. What comes before
+    it is known from the ranges' sums: over the ranges of its day, and over the
     days, a table no longer than the calendar.
     """
     groups = list(group_by)
     in_day, in_range = [*groups, day], [*groups, day, "_range"]
     tie = [F.col(c).asc_nulls_first() for c in tie_break]
+    order = Window.partitionBy(*in_range).orderBy(*tie).rowsBetween(Window.unboundedPreceding, 0)
     ranges = df.withColumn("_range", F.coalesce(F.substring(tie_break[0], 1, RANGE_LETTERS), F.lit("")))
-    numbered = ranges.withColumn("_pos", F.row_number().over(Window.partitionBy(*in_range).orderBy(*tie)))
-    counts = numbered.groupBy(*in_range).agg(F.max("_pos").alias("_n"))
+    summed = ranges.withColumn("_upto", F.sum(value).over(order))
+    sums = summed.groupBy(*in_range).agg(F.max("_upto").alias("_n"))
 
     def sum_before(keys: Sequence[str], order: Column) -> Column:
         before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("_n").over(before), F.lit(0))
 
-    days = counts.groupBy(*in_day).agg(F.sum("_n").alias("_n")).select(
+    days = sums.groupBy(*in_day).agg(F.sum("_n").alias("_n")).select(
         *in_day, sum_before(groups, F.col(day).desc_nulls_last()).alias("_days_before"))
-    offsets = counts.select(*in_range, sum_before(in_day, F.col("_range").asc()).alias("_before"))
-    return (numbered.join(offsets.join(days, in_day), in_range)
-            .withColumn(rank, (F.col("_days_before") + F.col("_before") + F.col("_pos")).cast("int"))
-            .drop("_pos", "_before", "_days_before", "_range"))
+    offsets = sums.select(*in_range, sum_before(in_day, F.col("_range").asc()).alias("_before"))
+    return (summed.join(offsets.join(days, in_day), in_range)
+            .withColumn(total, F.col("_days_before") + F.col("_before") + F.col("_upto"))
+            .drop("_upto", "_before", "_days_before", "_range"))
+
+
+def rank_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_break: Sequence[str],
+                rank: str = "rank") -> DataFrame:
+    """Number rows 1, 2, ... per group, in the order of :func:`running_total_by_day`."""
+    return running_total_by_day(df, group_by, day, tie_break, F.lit(1), rank).withColumn(rank, F.col(rank).cast("int"))
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") -> DataFrame:

@@ -12,7 +12,7 @@ row per portfolio and day and are joined as such.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bailwatch.functions.dates import format_dash, format_iso, format_slash
@@ -21,7 +21,8 @@ from bailwatch.functions.html import (MESSAGE_PARTS, SUBJECT, TENANT_MESSAGE_HEA
 from bailwatch.functions.leases import (AS_WRITTEN, COMMERCIAL_CODE, STANDARD_NOTICE_DAYS, Preset, is_commercial,
                                         lease_type, on_watchlist, preset as to_preset)
 from bailwatch.functions.text import with_name_key
-from bailwatch.operators.ordering import chunked_concat
+from bailwatch.operators.joins import salted_join
+from bailwatch.operators.ordering import chunked_concat, running_total_by_day
 from bailwatch.plans.calendar import due_days
 from bailwatch.plans.leases import TIE_BREAK, due_condition
 
@@ -164,6 +165,61 @@ def digest_range(joined: DataFrame, provenance: DataFrame, rejected: DataFrame,
         *MESSAGE_COLUMNS)
 
 
+def message_parts(joined: DataFrame, provenance: DataFrame, rejected: DataFrame, as_of: Column, sender: str,
+                  recipient: str, max_bytes: int, p: Preset | str = AS_WRITTEN) -> DataFrame:
+    """The messages of one day as numbered parts of at most ``max_bytes``, unless
+    a single table row is longer.
+
+    Rows keep their order over the parts, due ones first. Where a part ends
+    follows from the bytes before a row: parts begin anew every half of the room
+    for rows, so a part with a row across its end still has room for it; a row
+    longer than that half stands alone. Parts are put together from their own
+    rows, so no text grows with the portfolio.
+    """
+    is_due = F.col("kind") == "due"
+    rows = day_entries(joined, as_of, p).withColumn("_tr", _table_row(F.col("kind"))).withColumn(
+        "_bytes", F.octet_length("_tr").cast("bigint"))
+    placed = running_total_by_day(rows, ["portfolio_id", "kind"], "end_date", TIE_BREAK, F.col("_bytes"), "_end")
+
+    frame = message_body(wrap_table(F.lit("")), wrap_table(F.lit("")), F.col("source_path"), format_slash("source_date"))
+    totals = rows.groupBy("portfolio_id").agg(
+        F.coalesce(F.sum(F.when(is_due, F.col("_bytes"))), F.lit(0)).alias("_due_bytes"),
+        F.sum("_bytes").alias("_all_bytes"))
+    kept = kept_portfolios(provenance, rejected).join(totals, "portfolio_id", "left").select(
+        "portfolio_id", "source_path", "source_date", F.coalesce("_due_bytes", F.lit(0)).alias("_due_bytes"),
+        F.coalesce("_all_bytes", F.lit(0)).alias("_all_bytes"),
+        F.greatest(F.lit(max_bytes) - F.octet_length(frame), F.lit(2)).alias("_room"))
+
+    half = F.floor(F.col("_room") / 2)
+    start = F.col("_end") - F.col("_bytes") + F.when(is_due, 0).otherwise(F.col("_due_bytes"))
+    one_part = F.col("_all_bytes") <= F.col("_room")
+    part = F.when(one_part, F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(False).alias("alone"))).otherwise(
+        F.struct(F.floor(start / half).alias("at"), (F.col("_bytes") > half).alias("alone")))
+    order = ", ".join(["end_date DESC", *(f"{c} ASC NULLS FIRST" for c in TIE_BREAK)])
+    dealt = salted_join(placed, kept.select("portfolio_id", "_due_bytes", "_all_bytes", "_room"), ["portfolio_id"],
+                        salt_from=["mandate_id", "end_date"])
+
+    def body(kind: str) -> Column:
+        return F.expr(f"listagg(IF(kind = '{kind}', _tr, NULL), '') WITHIN GROUP (ORDER BY {order})").alias(f"{kind}_body")
+
+    parts = dealt.groupBy("portfolio_id", part.alias("_part")).agg(
+        body("due"), body("watch"), F.count_if(is_due).alias("n_due"), F.count_if(~is_due).alias("n_watch"))
+    in_portfolio = Window.partitionBy("portfolio_id")
+    numbers = parts.select("portfolio_id", "_part").select(
+        "*", F.row_number().over(in_portfolio.orderBy("_part")).alias("part_no"),
+        F.count(F.lit(1)).over(in_portfolio).cast("int").alias("n_parts"))
+    filled = kept.join(parts.join(numbers, ["portfolio_id", "_part"]), "portfolio_id", "left")
+    html = message_body(wrap_table(F.col("due_body")), wrap_table(F.col("watch_body")), F.col("source_path"),
+                        format_slash("source_date"))
+    out = filled.select(
+        "portfolio_id", as_of.alias("as_of"), F.coalesce("part_no", F.lit(1)).alias("part_no"),
+        F.coalesce("n_parts", F.lit(1)).alias("n_parts"), F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
+        F.lit(SUBJECT).alias("subject"), html.alias("text_body"), html.alias("html_body"),
+        (F.col("_due_bytes") > 0).alias("has_due"), F.coalesce("n_due", F.lit(0).cast("bigint")).alias("n_due"),
+        F.coalesce("n_watch", F.lit(0).cast("bigint")).alias("n_watch"))
+    return out.where(send_rule(F.col("as_of"), F.col("has_due"), to_preset(p).always_send))
+
+
 def tenant_messages(watchlist: DataFrame, as_of: Column, sender: str, recipient: str) -> DataFrame:
     """One message per tenant over all portfolios, listing the tenant's leases
     on the watchlist, latest end date first. Spellings of a name that differ in
