@@ -37,13 +37,85 @@ def stale_exports(provenance: DataFrame, joined: DataFrame, as_of: Column, max_a
         F.coalesce("_entered", F.lit(0)).cast("bigint").alias("n_entered"))
 
 
-def mandate_address_changes(exports: DataFrame, p: Preset | str = AS_WRITTEN) -> DataFrame:
-    """Mandates whose address differs from the one in the portfolio's export
-    before; differences of case, spacing and accent encoding do not count."""
+def export_books(exports: DataFrame, p: Preset | str = AS_WRITTEN) -> DataFrame:
+    """The address book of each export: ``portfolio_id, export_date, mandate_id,
+    address``. Page footers, which carry the day of the export, are left out."""
     footer = F.coalesce(F.col("c6").rlike(PAGE_FOOTER), F.lit(False))
     sheets = exports.where(~footer).select(
         F.struct("portfolio_id", "export_date").alias("portfolio_id"), "row_no", "c1", "c6")
-    book = address_book(sheets, p).select("portfolio_id.*", "mandate_id", "address")
+    return address_book(sheets, p).select("portfolio_id.*", "mandate_id", "address")
+
+
+def _in_order(exports: DataFrame) -> DataFrame:
+    """The exports of each portfolio, of which there are a few, numbered by date."""
+    by_date = Window.partitionBy("portfolio_id").orderBy("export_date")
+    return exports.select("portfolio_id", "export_date").distinct().select(
+        "*", F.row_number().over(by_date).alias("export_no"), F.lead("export_date").over(by_date).alias("next_date"))
+
+
+def address_history(exports: DataFrame, p: Preset | str = AS_WRITTEN) -> DataFrame:
+    """One row per mandate and run of successive exports in which its address
+    stays the same, with the dates between which it was valid. Differences of
+    case, spacing and accent encoding do not count."""
+    placed = salted_join(export_books(exports, p), _in_order(exports), ["portfolio_id", "export_date"],
+                         salt_from=["mandate_id"])
+    history = Window.partitionBy("portfolio_id", "mandate_id").orderBy("export_no")
+    goes_on = (F.lag("export_no").over(history) == F.col("export_no") - 1) & (F.lag("_key").over(history) == F.col("_key"))
+    begins = F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)
+    runs = with_name_key(placed, "address", "_key").withColumn("_begins", begins).withColumn(
+        "_run", F.sum("_begins").over(history))
+    return runs.groupBy("portfolio_id", "mandate_id", "_run").agg(
+        F.min("export_date").alias("valid_from"), F.max_by("next_date", "export_no").alias("valid_to"),
+        F.min_by("address", "export_no").alias("address"), F.count(F.lit(1)).alias("n_exports")).drop("_run")
+
+
+def export_gate(exports: DataFrame, books: DataFrame, max_loss: float) -> DataFrame:
+    """Which exports to trust: an export that lost more than ``max_loss`` percent
+    of the mandates of the last accepted one before it is held back.
+
+    ``books`` holds the exports' addresses. What two exports have in common is
+    counted over all mandates first, so that the exports of a portfolio, a few,
+    can then be judged one after the other in a single row.
+    """
+    order = _in_order(exports)
+    listed = salted_join(books.select("portfolio_id", "export_date", "mandate_id"), order.drop("next_date"),
+                         ["portfolio_id", "export_date"], salt_from=["mandate_id"])
+    seen = listed.groupBy("portfolio_id", "mandate_id").agg(F.collect_set("export_no").alias("_seen"))
+    pairs = seen.select("portfolio_id", F.explode("_seen").alias("before"), "_seen").select(
+        "portfolio_id", "before", F.explode("_seen").alias("after")).where("before <= after")
+    common = pairs.groupBy("portfolio_id", "before", "after").agg(F.count(F.lit(1)).alias("n"))
+    shared = common.groupBy("portfolio_id").agg(F.map_from_entries(F.collect_list(
+        F.struct(F.struct("before", "after"), "n"))).alias("_common"))
+    rows = order.groupBy("portfolio_id").agg(F.sort_array(F.collect_list(F.struct("export_no", "export_date"))).alias("_exports"))
+
+    def mandates(before: Column, after: Column) -> Column:
+        return F.coalesce(F.try_element_at("_common", F.struct(before.alias("before"), after.alias("after"))),
+                          F.lit(0).cast("bigint"))
+
+    none = F.lit(None).cast("int")
+    verdict = "struct<export_date: date, status: string, n_mandates: bigint, n_before: bigint, n_lost: bigint, export_no: int>"
+
+    def judge(state: Column, export: Column) -> Column:
+        no, last = export["export_no"], state["last"]
+        size = F.when(last.isNull(), 0).otherwise(mandates(last, last)).cast("bigint")
+        lost = F.when(last.isNull(), 0).otherwise(size - mandates(last, no)).cast("bigint")
+        held = 100 * lost > F.lit(max_loss) * size
+        row = F.struct(export["export_date"], F.when(held, "held").otherwise("accepted"), mandates(no, no), size, lost, no)
+        return F.struct(F.when(held, last).otherwise(no).alias("last"),
+                        F.concat(state["rows"], F.array(row.cast(verdict))).alias("rows"))
+
+    start = F.struct(none.alias("last"), F.array().cast(f"array<{verdict}>").alias("rows"))
+    judged = rows.join(shared, "portfolio_id", "left").select(
+        "portfolio_id", F.aggregate("_exports", start, judge).alias("_end"))
+    return judged.select("portfolio_id", "_end.last", F.inline("_end.rows")).select(
+        "portfolio_id", "export_date", "status", "n_mandates", "n_before", "n_lost",
+        (F.col("export_no") == F.col("last")).alias("is_current"))
+
+
+def mandate_address_changes(exports: DataFrame, p: Preset | str = AS_WRITTEN) -> DataFrame:
+    """Mandates whose address differs from the one in the portfolio's export
+    before; differences of case, spacing and accent encoding do not count."""
+    book = export_books(exports, p)
 
     by_date = Window.partitionBy("portfolio_id").orderBy("export_date")
     earlier = (exports.select("portfolio_id", "export_date").distinct()

@@ -7,7 +7,7 @@ commits; a load that fails leaves the table as it was and can be run again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
@@ -38,3 +38,11 @@ def replace_portfolios(rows: DataFrame, covered: DataFrame, path: str, buckets:
     emptied = before.select(_BUCKET).distinct().join(after.select(_BUCKET).distinct(), _BUCKET, "left_anti")
     (after.unionByName(emptied, allowMissingColumns=True).hint("rebalance", _BUCKET)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BUCKET).parquet(path))
+
+
+def read_portfolios(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table filled by :func:`replace_portfolios`; none before the first load."""
+    stored = f"{schema}, {_BUCKET} int"
+    # makes the folder on the first load and adds nothing later
+    spark.createDataFrame([], stored).write.mode("append").partitionBy(_BUCKET).parquet(path)
+    return spark.read.schema(stored).parquet(path).where("portfolio_id is not null").drop(_BUCKET)
