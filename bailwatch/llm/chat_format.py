@@ -7,9 +7,10 @@ Grammar of the template:
                | "<s>" text "</s>"                          assistant
 
 Each turn is rendered, parsed again and compared with its source. When they
-differ, because the text holds control strings, the text is escaped: one
-backslash goes into every control string (one more, if some are there), and
-the parser takes one out. Only the assistant's text carries training loss.
+differ, or the text holds a control string that a tokenizer would obey, the text
+is escaped: one backslash goes into every control string (one more, if some are
+there), and the parser takes one out. Only the assistant's text carries training
+loss.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from bailwatch.session import ship_package
 
 ASSISTANT = "assistant"
 _CONTROL = re.compile(r"(\[/?|</?)(\\*)(INST\]|s>)")
+_BARE = re.compile(r"\[/?INST\]|</?s>")
 _ESCAPED = re.compile(r"(\[/?|</?)\\(\\*)(INST\]|s>)")
 
 
@@ -57,8 +59,11 @@ def parse(transcript: str) -> Iterator[tuple[str, str, int, int]]:
 
 
 def render(role: str, text: str) -> str:
-    """One turn in the template, escaped only if it would not read back."""
+    """One turn in the template, escaped if it would not read back or holds a
+    bare control string."""
     for body in (text, escape(text)):
+        if _BARE.search(body):
+            continue
         turn = f"<s>{body}</s>" if role == ASSISTANT else f"[INST]{quote(role)}\n{body}[/INST]"
         try:
             if [t[:2] for t in parse(turn)] == [(role, text)]:

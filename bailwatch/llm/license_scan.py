@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -119,6 +120,9 @@ GATE = (r" (?:licen[sc]|unlicense|a?l?gpl|spdx|cc0? |creative commons|public dom
         r"|you may not use|free and unenc|provided as is|all rights res)")
 
 
+BLOCK_MATCHES = 256
+
+
 def rules() -> list[tuple[str, str, str, int, float]]:
     """Label, keyword, pattern, priority and confidence of every rule."""
     out = [(label, keyword, pattern, 5, 1.0) for label, keyword, pattern in TEXTS]
@@ -147,21 +151,43 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" ")))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
 
 def _places(line: Column, pattern: Column) -> Column:
     """First and last word of every match, from the word counts of the matches
-    and of the text between them."""
+    and of the text between them. Running sums are taken in blocks, since a list
+    is copied whenever it grows."""
     gaps = F.transform(F.split(line, pattern, -1), _spaces)
     hits = F.transform(F.regexp_extract_all(line, pattern, F.lit(0)), _spaces)
-    start = F.struct(F.lit(-1).alias("at"), F.array().cast("array<struct<first:int,last:int>>").alias("found"))
+    pairs = _let(hits, lambda h: F.arrays_zip(F.slice(gaps, F.lit(1), F.size(h)).alias("gaps"), h.alias("hits")))
+
+    def blocks(matches: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(matches) / BLOCK_MATCHES).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(matches, i * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES)))
+
+    def words_in(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, x: n + x["gaps"] + x["hits"])
+
+    def before_each(sums: Column) -> Column:
+        start = F.struct(F.lit(-1).alias("at"), F.array().cast("array<int>").alias("found"))
+        return F.aggregate(sums, start, lambda done, n: F.struct(
+            (done["at"] + n).alias("at"), F.concat(done["found"], F.array(done["at"])).alias("found")), lambda done: done["found"])
+
+    def placed(block: Column, before: Column) -> Column:
+        start = F.struct(before.alias("at"), F.array().cast("array<struct<first:int,last:int>>").alias("found"))
+
+        def step(done: Column, x: Column) -> Column:
+            first = done["at"] + x["gaps"]
+            place = F.struct(first.alias("first"), (first + x["hits"]).alias("last"))
+            return F.struct((first + x["hits"]).alias("at"), F.concat(done["found"], F.array(place)).alias("found"))
 
-    def step(done: Column, x: Column) -> Column:
-        first = done["at"] + x["gaps"]
-        place = F.struct(first.alias("first"), (first + x["hits"]).alias("last"))
-        return F.struct((first + x["hits"]).alias("at"), F.concat(done["found"], F.array(place)).alias("found"))
+        return F.aggregate(block, start, step, lambda done: done["found"])
 
-    pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(hits)).alias("gaps"), hits.alias("hits"))
-    return F.aggregate(pairs, start, step, lambda done: done["found"])
+    return _let(_let(pairs, blocks), lambda parts: F.flatten(
+        F.zip_with(parts, before_each(F.transform(parts, words_in)), placed)))
 
 
 def detections(line: Column) -> Column:
