@@ -51,26 +51,29 @@ def pack_lengths(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES)
     upto = np.concatenate([[0], np.cumsum(ascending)]).tolist()
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     used: list[int] = []
-    room: list[tuple[int, int]] = []  # (free tokens, bin), ascending
+    room: list[tuple[int, int]] = []  # (free tokens, bin), ascending, where the shortest piece still fits
+    open_room = 0
     for done, i in enumerate(order, 1):
         n = int(lengths[i])
 
         def cost_per_token(capacity: int) -> float:
-            # those still to come that fit beside this one
+            # those still to come that fit beside this one, less what open bins will take
             fitting = upto[min(bisect_right(ascending, capacity - n), len(order) - done)]
-            return sequence_cost(capacity) / (n + min(capacity - n, fitting))
+            return sequence_cost(capacity) / (n + min(capacity - n, max(fitting - open_room, 0)))
 
         at = bisect_left(room, (n, -1))
         if at < len(room):
             free, b = room.pop(at)
+            open_room -= free
         else:
             free = min((c for c in sizes if c >= n), key=cost_per_token)
             b = len(used)
             used.append(0)
         bins[i], offsets[i] = b, used[b]
         used[b] += n
-        if free > n:
+        if free - n >= ascending[0]:
             insort(room, (free - n, b))
+            open_room += free - n
     final = np.array([sizes[bisect_left(sizes, u)] for u in used], np.int64)
     return bins, offsets, final[bins] if len(used) else bins
 
