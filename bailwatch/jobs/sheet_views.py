@@ -16,6 +16,8 @@ from bailwatch.functions.text import cast_to_text as text_or_nan
 from bailwatch.jobs import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from bailwatch.plans import audits, calendar
 from bailwatch.plans import leases as plan
+from bailwatch.session import work_folder
+from bailwatch.sources.kept_fill import KeptFill
 from bailwatch.sources.sheets import SheetTables
 
 
@@ -40,6 +42,21 @@ def backward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.backward_fill(_tables(spark, tables_dir).register_sheet)
 
 
+def kept_forward_fill(spark: SparkSession, tables_dir: str, kept_dir: str | None = None) -> DataFrame:
+    """The rows of ``forward_fill``, from a table under ``kept_dir`` that each
+    run brings up to date: only ranges of rows with new ones are filled again."""
+    kept = KeptFill(spark, kept_dir or work_folder(spark, "kept_mandates", unique=True), "c1", ["c6"])
+    kept.add(_tables(spark, tables_dir).address_sheet)
+    return kept.read("c1_filled").select("portfolio_id", "row_no", "c1_filled", "c6")
+
+
+def kept_backward_fill(spark: SparkSession, tables_dir: str, kept_dir: str | None = None) -> DataFrame:
+    """The rows of ``backward_fill``, kept like those of ``kept_forward_fill``."""
+    kept = KeptFill(spark, kept_dir or work_folder(spark, "kept_tenants", unique=True), "c3", ["c0"], "backward")
+    kept.add(_tables(spark, tables_dir).register_sheet)
+    return kept.read("c3_filled").select("portfolio_id", "row_no", "c0", "c3_filled")
+
+
 def ordered_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mandate block's lines joined in sheet order."""
     return audits.block_concat(_tables(spark, tables_dir).address_sheet)
