@@ -13,10 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE_ROWS = 20_000
-"""A day with many times as many rows is cut into ranges of about this length."""
-MOST_RANGES = 200
-"""A day has no more ranges than this, so that a row's range is found quickly."""
+RANGE_PREFIX = r"(?s)^[^1-9]{0,20}.{0,4}"
+"""What of the tie-break cuts a day into ranges: four characters from the first
+digit other than 0. Padded or lettered numbers begin alike and differ only there.
+Texts in order have such beginnings in order, since where one ends depends only
+on the characters before it."""
 
 
 def _quote(name: str) -> str:
@@ -87,32 +88,14 @@ def chunked_concat(df: DataFrame, group_by: Sequence[str], value: str, day: str,
     return per_day.groupBy(*group_by).agg(*aggs)
 
 
-def cut_days(df: DataFrame, keys: Sequence[str], tie_break: Sequence[str], range_rows: int = RANGE_ROWS) -> DataFrame:
-    """Rows with the number of their ``_range``: ranges follow each other in the
-    order of ``tie_break`` (nulls first) within equal ``keys``.
-
-    The borders come from a sample of one row in ``range_rows``, so they follow
-    the values that occur, however alike these begin. Days without a sampled row
-    are one range. The sample is drawn by a hash, so a repeated computation
-    cuts at the same places.
-    """
-    place = F.struct(*tie_break)
-    sampled = df.where(F.pmod(F.xxhash64(*keys, *tie_break), F.lit(range_rows)) == 0)
-    borders = sampled.groupBy(*keys).agg(F.sort_array(F.collect_set(place)).alias("_found")).withColumn(
-        "_step", F.ceil(F.size("_found") / MOST_RANGES)).select(
-        *keys, F.filter("_found", lambda _, i: i % F.col("_step") == 0).alias("_borders"))
-    passed = F.size(F.filter("_borders", lambda border: border <= place))
-    return df.join(borders, list(keys), "left").withColumn(
-        "_range", F.when(F.col("_borders").isNull(), 0).otherwise(passed)).drop("_borders")
-
-
 def running_total_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_break: Sequence[str],
-                         value: Column, total: str = "total", range_rows: int = RANGE_ROWS) -> DataFrame:
+                         value: Column, total: str = "total") -> DataFrame:
     """``value`` summed up to and including each row of its group: latest
-    ``day`` first, then ``tie_break`` ascending with nulls first.
+    ``day`` first, then ``tie_break`` ascending with nulls first. The first
+    ``tie_break`` column is text.
 
-    A day of a large group is cut further at borders sampled from its rows, so no
-    task sorts all of it. Rows are summed inside each such range. What comes before
+    A day is cut further by how that text begins, so no task sorts a whole day
+    of a large group. Rows are summed inside each such range. What comes before
     it is known from the ranges' sums: over the ranges of its day, and over the
     days, a table no longer than the calendar.
     """
@@ -120,7 +103,7 @@ def running_total_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_b
     in_day, in_range = [*groups, day], [*groups, day, "_range"]
     tie = [F.col(c).asc_nulls_first() for c in tie_break]
     order = Window.partitionBy(*in_range).orderBy(*tie).rowsBetween(Window.unboundedPreceding, 0)
-    ranges = cut_days(df, in_day, tie_break, range_rows)
+    ranges = df.withColumn("_range", F.coalesce(F.regexp_extract(tie_break[0], RANGE_PREFIX, 0), F.lit("")))
     summed = ranges.withColumn("_upto", F.sum(value).over(order))
     sums = summed.groupBy(*in_range).agg(F.max("_upto").alias("_n"))
 
