@@ -48,12 +48,15 @@ def words_of(doc_id: int | None, text: str) -> Counter[str]:
     is missing."""
     start = zlib.crc32(f"{'' if doc_id is None else doc_id}:".encode())
     runs = Counter(RUN.findall(text.encode().lower().decode()))  # bytes lower-case A-Z alone
-    words = Counter({word: n for word, n in runs.items() if len(word) >= LEAST_LETTERS})
-    for word in list(words):
+    words: Counter[str] = Counter()
+    for word, n in runs.items():
+        if len(word) < LEAST_LETTERS:
+            continue
         draw = zlib.crc32(word.encode(), start)
         if draw % SLIP_RATE == 0:
             at = draw % len(word)
-            words[word[:at] + word[at + 1:]] += words.pop(word)
+            word = word[:at] + word[at + 1:]
+        words[word] += n  # typed once, so a shortened word is not shortened again
     return words
 
 

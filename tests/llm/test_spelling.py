@@ -66,6 +66,14 @@ def test_equals_brute_force(spark, documents, trie_letters):
     assert found(spelling.spelling_variants(documents(rows), trie_letters)) == want
 
 
+def test_a_letter_is_lost_once(spark, documents):
+    """In document 1381 both words lose a letter, and the first then looks like the second."""
+    rows = [(1381, "aaaaaaa " * 4 + "aaaaaa " * 3, None, None)]
+    want = expected([r[:2] for r in rows])
+    assert {word: n for word, (_, _, n, *_) in want.items()} == {"aaaaaa": 4, "aaaaa": 3}
+    assert found(spelling.spelling_variants(documents(rows))) == want
+
+
 def test_very_long_words(spark, documents):
     long = "ab" * 60_000
     text = " ".join([long] * 9 + [long[:50_000] + "c" + long[50_001:]] * 4 + [long + "b"] * 3 + [long[1:] + "d"] * 3)
