@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bailwatch.functions.dates import as_date
 from bailwatch.jobs import DEFAULT_AS_OF
+from bailwatch.plans import calendar
 from bailwatch.plans import leases as plan
-from bailwatch.plans.calendar import due_calendar
 from bailwatch.session import work_folder
 from bailwatch.sources import prepared
 from bailwatch.sources.sheets import SheetTables
@@ -87,7 +87,7 @@ def build_due_index(spark: SparkSession, tables_dir: str, index_dir: str, first_
     """Write the leases due on each day of a range under ``index_dir``; do so
     after each new export."""
     joined = model(spark, tables_dir, preset).joined()
-    prepared.write_due_index(due_calendar(joined, as_date(first_day), as_date(last_day), preset), index_dir)
+    prepared.write_due_index(calendar.due_calendar(joined, as_date(first_day), as_date(last_day), preset), index_dir)
 
 
 def bucketed_lease_address(spark: SparkSession, tables_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
