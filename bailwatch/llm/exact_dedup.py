@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bailwatch.session import store
+from bailwatch.session import release_shuffles, store
 
 # A chunk ends after the first end of a sentence or line from 512 characters
 # on, and at 4,096 characters where there is none.
@@ -42,7 +42,9 @@ def identifier_is_exact(documents: DataFrame, identify: Callable[[Column], Colum
     shared = (each.groupBy(identify(F.col("chunk")).alias("id"))
               .agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
               .where("low != high"))
-    return shared.isEmpty()
+    exact = shared.isEmpty()
+    release_shuffles(documents.sparkSession)  # all chunks moved
+    return exact
 
 
 def duplicate_groups(documents: DataFrame,

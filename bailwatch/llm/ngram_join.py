@@ -28,12 +28,18 @@ from pyspark.sql import functions as F
 from bailwatch.llm.prefix_tree import count_links, link_sets
 from bailwatch.llm.textbytes import mix, shingles
 from bailwatch.operators.components import smallest_reachable
-from bailwatch.session import ship_package, store
+from bailwatch.session import release_shuffles, ship_package, store
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 CLASS_RATIO = 1.4
 SCHEMES = 8
+RARE_SCHEMES = 2
+COMMON_TEXTS = 500
+"""A shingle in more different texts than this is common. Estimated from one
+text in 50; what is called common changes the candidates, never the links."""
+SAMPLED_ONE_IN = 50
+MOST_COMMON = 1 << 20
 LIST_SIGNATURES = 1 << 19
 SPREAD_TEXTS = 2000
 BLOCK_SHINGLES = 1 << 20
@@ -68,21 +74,44 @@ def _classes(n: int, percent: int) -> tuple[tuple[int, int, int], ...]:
     return tuple(out)
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
+def common_shingles(documents: DataFrame, words: int) -> np.ndarray:
+    """The sorted hashes of shingles that many different texts have."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in shingles(batch.column("text"), words):
+                yield pa.RecordBatch.from_arrays([_longs(s)], ["shingle"])
+
+    some = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED_ONE_IN)) == 0).distinct()
+    found = (some.mapInArrow(spread, "shingle long").groupBy("shingle").count()
+             .where(F.col("count") > COMMON_TEXTS // SAMPLED_ONE_IN).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON))
+    return np.sort(found.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
+def signatures(elements: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
     """Signatures of a set of sorted 64-bit hashes. Two different sets with
     100 * intersection >= percent * union have one in common.
 
+    The first cuts leave out elements that are ``common``, since a part made of
+    them alone is equal in texts that have little else in common. Sets differ no
+    more without them. A set with too few others is cut with all its elements.
+
     Parts with few elements tell little and are left out as long as an equal
     part with more is certain to remain; otherwise the set is cut once more by
     another hash, and only the last cut keeps all parts.
     """
     found = []
     few = 1 if percent >= 85 else 0
+    cuts = [elements] * SCHEMES
+    if common is not None and len(common):
+        at = np.minimum(np.searchsorted(common, elements), len(common) - 1)
+        cuts = [elements[common[at] != elements]] * RARE_SCHEMES + cuts
     for low, most, parts in _classes(len(elements), percent):
         if not most:
             continue  # only equal sets link
-        for scheme in range(SCHEMES):
-            cut = elements if not scheme else np.sort(mix(elements + np.uint64(scheme)))
+        for scheme, cut in enumerate(cuts):
+            if scheme:
+                cut = np.sort(mix(cut + np.uint64(scheme)))
             width = 2**64 // parts + 1
             edges = np.searchsorted(cut, np.arange(parts, dtype=np.uint64) * np.uint64(width))
             sums = np.zeros(len(cut) + 1, np.uint64)
@@ -92,7 +121,7 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
             salt = (np.uint64(low) << np.uint64(32)) + np.uint64(scheme << 24) + np.arange(parts, dtype=np.uint64)
             names = mix(sums[ends] - sums[edges] + mix(salt))
             clear = int((sizes <= few).sum()) < parts - most
-            found.append(names if scheme == SCHEMES - 1 and not clear else names[sizes > few])
+            found.append(names if scheme == len(cuts) - 1 and not clear else names[sizes > few])
             if clear:
                 break
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
@@ -120,12 +149,13 @@ def candidate_groups(documents: DataFrame, words: int, percent: int, lists: int)
     """``(hub, name)``: the sets that share a signature with set ``hub``, which
     is the smallest name there. Signatures travel as lists, ``lists`` of them,
     since single rows would weigh several times as much."""
+    common = common_shingles(documents, words)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, SPREAD_TEXTS) for b in batches for i in range(0, len(b), SPREAD_TEXTS)):
             marks, names = [], []
             for s in shingles(batch.column("text"), words):
-                own = signatures(s, percent)
+                own = signatures(s, percent, common)
                 marks.append(own)
                 names.append(np.full(len(own), set_name(s)))
             marks, names = np.concatenate(marks or [np.zeros(0, np.uint64)]), np.concatenate(names or [np.zeros(0, np.uint64)])
@@ -223,11 +253,13 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     lists = max(16, total // LIST_SIGNATURES)
     groups = store(candidate_groups(documents, words, percent, lists), "candidates")
+    release_shuffles(documents.sparkSession)  # the signatures, before texts move
     filled = sets.where("n_shingles > 0")
     links = verified_links(documents, filled, groups, words, percent, counted)
     if counted:
         links = store(links, "links")
     linked = smallest_reachable(links)
+    release_shuffles(documents.sparkSession)
     first = filled.groupBy("name").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     component = F.coalesce("b", "name")
     named = first.join(linked, F.col("name") == F.col("a"), "left").select(

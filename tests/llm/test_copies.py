@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from bailwatch import session
 from bailwatch.llm import exact_dedup, ngram_join
 from bailwatch.llm.prefix_tree import link_sets
 
@@ -58,7 +60,9 @@ def test_linked_sets_share_a_signature():
             b = np.union1d(a[most // 2:], pick.integers(0, 2**63, most // 2, dtype=np.uint64))
             both = len(np.intersect1d(a, b))
             if len(np.setxor1d(a, b)) and 100 * both >= percent * (len(a) + len(b) - both):
-                assert np.intersect1d(ngram_join.signatures(a, percent), ngram_join.signatures(b, percent)).size
+                for common in (None, a[::2], a):
+                    assert np.intersect1d(ngram_join.signatures(a, percent, common),
+                                          ngram_join.signatures(b, percent, common)).size
 
 
 def _edited_texts(seed, n):
@@ -152,3 +156,37 @@ def test_empty_tables(documents):
     none = documents([])
     assert exact_dedup.duplicate_groups(none).count() == 0
     assert ngram_join.near_duplicates(none).count() == 0
+
+
+def test_common_shingles_form_no_candidate_groups(spark, documents, monkeypatch):
+    """Made-up texts that share a passage and little else: the passage alone makes
+    no candidates, and texts that differ by one word still do."""
+    monkeypatch.setattr(ngram_join, "SAMPLED_ONE_IN", 1)
+    monkeypatch.setattr(ngram_join, "COMMON_TEXTS", 20)
+    passage = " ".join(f"common{i}" for i in range(60))
+    texts = [passage + " " + " ".join(f"own{n}x{i}" for i in range(600)) for n in range(80)]
+    texts += [t + " more" for t in texts[:10]] + [passage, passage + " end"]
+    rows = documents([(i, t, None, None) for i, t in enumerate(texts)])
+    few = ngram_join.candidate_groups(rows, 5, 80, 4).count()
+    monkeypatch.setattr(ngram_join, "COMMON_TEXTS", 1000)
+    assert few < ngram_join.candidate_groups(rows, 5, 80, 4).count() / 3
+    monkeypatch.setattr(ngram_join, "COMMON_TEXTS", 20)
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(rows).collect()}
+    assert found == {**{i: i for i in range(80)}, **{80 + i: i for i in range(10)}, 90: 90, 91: 90}
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        names = blocks.getAllFiles().mkString("|").split("|")
+        return {name for name in names if "shuffle_" in name and name.endswith(".data")}
+
+    before = shuffle_files()
+    assert len(session.store(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").collect()) == 7
+    assert shuffle_files() - before
+    session.release_shuffles(spark)
+    deadline = time.monotonic() + 20
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
