@@ -44,6 +44,9 @@ def erase_expired_tenants(register_sheet: DataFrame, keep_from: Column) -> DataF
         F.bool_and(ended).alias("_ended")).where("_ended").select("_expired")
     sheet = with_name_key(register_sheet.dropDuplicates(["portfolio_id", "row_no"]), "c3", "_key")
     erased = F.col("_expired").isNotNull()
-    return sheet.join(expired, F.col("_key") == F.col("_expired"), "left").select(
+    # lines without a name match nothing; a null key would bring them all to one task
+    at = F.when(F.col("_key").isNull(), F.xxhash64("portfolio_id", "row_no")).otherwise(F.xxhash64("_key"))
+    same_name = (F.col("_at") == F.col("_expired_at")) & (F.col("_key") == F.col("_expired"))
+    return sheet.withColumn("_at", at).join(expired.withColumn("_expired_at", F.xxhash64("_expired")), same_name, "left").select(
         "portfolio_id", "row_no", "c0", F.when(erased, ERASED_NAME).otherwise(F.col("c3")).alias("c3"), "c17", "c19",
         erased.alias("erased"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bailwatch.jobs import exports, leases, tenants, workbooks
 from bailwatch.functions.text import name_key
+from bailwatch.plans import tenants as tenant_plan
 from bailwatch.sources.sheets import SheetTables
 
 DAY = dt.date(2025, 6, 2)
@@ -142,3 +143,22 @@ def test_second_ingest_decodes_only_changed_portfolios(spark, small_tables, tmp_
         str(tmp_path / "t" / "workbook_files.parquet"))
     assert _bag(workbooks.workbook_ingest(spark, str(tmp_path / "t"), target)) == first
     assert decoded[1:] == [{one}]
+
+
+def test_lines_without_a_name_are_spread_over_tasks(spark):
+    """A made-up register in which one line in ten names a tenant."""
+    rows = [("P", i, f"M{i}" if i % 10 == 0 else None, f"Tenant {i}" if i % 10 == 0 else None, "H",
+             "01/01/2010" if i % 10 == 0 else None) for i in range(800)]
+    sheet = spark.createDataFrame(rows, "portfolio_id string, row_no long, c0 string, c3 string, c17 string, c19 string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        cleaned = tenant_plan.erase_expired_tenants(sheet, F.lit("2020-06-02").cast("date"))
+        tasks = cleaned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_if("erased").alias("n_erased")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(t["n"] for t in tasks) == 800 and sum(t["n_erased"] for t in tasks) == 80
+    assert max(t["n"] for t in tasks) < 250
