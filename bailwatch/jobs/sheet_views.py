@@ -268,7 +268,7 @@ def pair_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address lines with their carried-down mandate; lines before the first
     mandate, which have none, are dropped."""
-    return plan.keyed_address_lines(_tables(spark, tables_dir).address_sheet)
+    return plan.keyed_address_lines(_tables(spark, tables_dir).address_sheet).drop("line_range")
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

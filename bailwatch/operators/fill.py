@@ -41,7 +41,8 @@ def fill_nulls(df: DataFrame, columns: Mapping[str, Column | str], *,
                direction: str = "forward", inclusive: bool = True,
                strict: Sequence[str] = (),
                any_in_group: Mapping[str, Column] | None = None,
-               bucket_bits: int = DEFAULT_BUCKET_BITS, dedupe: bool = True) -> DataFrame:
+               bucket_bits: int = DEFAULT_BUCKET_BITS, dedupe: bool = True,
+               range_column: str | None = None) -> DataFrame:
     """Add filled copies of ``columns`` (``{output name: source}``).
 
     ``direction='forward'`` takes the last non-null value at or before each
@@ -52,6 +53,8 @@ def fill_nulls(df: DataFrame, columns: Mapping[str, Column | str], *,
     are true on every row of a group in which the condition holds for any
     row. ``dedupe`` keeps one row per
     ``(partition_by, order_by)``; repeated rows must be identical copies.
+    ``range_column`` adds the range of ``2**bucket_bits`` positions a row stands
+    in: rows already lie together by it, so grouping by it moves none of them.
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
@@ -102,6 +105,7 @@ def fill_nulls(df: DataFrame, columns: Mapping[str, Column | str], *,
         *[F.coalesce(F.col(f"_local_{name}"), F.col(f"_carry_{name}")).alias(name)
           for name in columns],
         *[F.coalesce(F.col(f"_all_{name}"), F.lit(False)).alias(name) for name in flags],
+        *[F.col(_BUCKET).alias(name) for name in [range_column] if name],
     )
 
 

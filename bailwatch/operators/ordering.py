@@ -31,14 +31,16 @@ def _order_sql(cols: Sequence[str], descending: bool = False) -> str:
 
 def ordered_concat(df: DataFrame, group_by: Sequence[str], value: str, order_by: Sequence[str],
                    sep: str = " ", alias: str | None = None, count_alias: str | None = None,
-                   descending: bool = False, bucket_bits: int | None = None) -> DataFrame:
+                   descending: bool = False, bucket_bits: int | None = None,
+                   range_column: str | None = None) -> DataFrame:
     """One row per group: ``value`` joined by ``sep`` in ``order_by`` order.
 
     Nulls are skipped; equal values are kept. With ``bucket_bits`` (and one
     ascending integer ``order_by`` column, such as a row number) the group
     is cut into ranges of ``2**bucket_bits`` positions: each range is joined
     on its own, and only the range texts, in range order, meet in the final
-    step, so a huge group is not sorted in one task.
+    step, so a huge group is not sorted in one task. ``range_column`` names the
+    column that already holds these ranges, if ``df`` has one.
     """
     sep_sql = "'" + sep.replace("\\", "\\\\").replace("'", "\\'") + "'"
     name = alias or value
@@ -46,7 +48,7 @@ def ordered_concat(df: DataFrame, group_by: Sequence[str], value: str, order_by:
         if len(order_by) != 1 or descending:
             raise ValueError("bucketed concatenation orders by one ascending integer column")
         keys = list(group_by)
-        bucket = F.shiftright(F.col(order_by[0]), bucket_bits).alias("_range")
+        bucket = (F.col(range_column) if range_column else F.shiftright(F.col(order_by[0]), bucket_bits)).alias("_range")
         ranges = df.groupBy(*keys, bucket).agg(
             F.expr(f"listagg({_quote(value)}, {sep_sql}) WITHIN GROUP "
                    f"(ORDER BY {_order_sql(order_by)})").alias("_chunk"),
@@ -89,7 +91,7 @@ def chunked_concat(df: DataFrame, group_by: Sequence[str], value: str, day: str,
 
 
 def running_total_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_break: Sequence[str],
-                         value: Column, total: str = "total") -> DataFrame:
+                         value: Column, total: str = "total", facts: DataFrame | None = None) -> DataFrame:
     """``value`` summed up to and including each row of its group: latest
     ``day`` first, then ``tie_break`` ascending with nulls first. The first
     ``tie_break`` column is text.
@@ -98,6 +100,11 @@ def running_total_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_b
     of a large group. Rows are summed inside each such range. What comes before
     it is known from the ranges' sums: over the ranges of its day, and over the
     days, a table no longer than the calendar.
+
+    ``facts`` has one row for each value of the first group column; its other
+    columns are added to the rows it knows, and the rest are dropped. They come
+    with the sums, so the rows are not moved for them. ``df`` is read twice: store
+    it first when it is costly.
     """
     groups = list(group_by)
     in_day, in_range = [*groups, day], [*groups, day, "_range"]
@@ -105,7 +112,7 @@ def running_total_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_b
     order = Window.partitionBy(*in_range).orderBy(*tie).rowsBetween(Window.unboundedPreceding, 0)
     ranges = df.withColumn("_range", F.coalesce(F.regexp_extract(tie_break[0], RANGE_PREFIX, 0), F.lit("")))
     summed = ranges.withColumn("_upto", F.sum(value).over(order))
-    sums = summed.groupBy(*in_range).agg(F.max("_upto").alias("_n"))
+    sums = ranges.groupBy(*in_range).agg(F.sum(value).alias("_n"))
 
     def sum_before(keys: Sequence[str], order: Column) -> Column:
         before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -113,6 +120,8 @@ def running_total_by_day(df: DataFrame, group_by: Sequence[str], day: str, tie_b
 
     days = sums.groupBy(*in_day).agg(F.sum("_n").alias("_n")).select(
         *in_day, sum_before(groups, F.col(day).desc_nulls_last()).alias("_days_before"))
+    if facts is not None:
+        days = days.join(facts, groups[0])
     offsets = sums.select(*in_range, sum_before(in_day, F.col("_range").asc()).alias("_before"))
     return (summed.join(offsets.join(days, in_day), in_range)
             .withColumn(total, F.col("_days_before") + F.col("_before") + F.col("_upto"))

@@ -17,6 +17,7 @@ from bailwatch.functions.leases import (AS_WRITTEN, Preset, due_by_code, due_by_
 from bailwatch.functions.text import null_if_contains
 from bailwatch.operators.fill import DEFAULT_BUCKET_BITS, fill_nulls
 from bailwatch.operators.ordering import ordered_concat, rank_by_day
+from bailwatch.session import store
 
 LEASE_COLUMNS = ["portfolio_id", "row_no", "mandate_id", "tenant", "type_code", "end_date"]
 JOINED_COLUMNS = ["portfolio_id", "row_no", "mandate_id", "type_code", "tenant", "address",
@@ -37,7 +38,7 @@ def null_noise_cells(sheet: DataFrame, noise: tuple[str, ...]) -> DataFrame:
 
 def keyed_address_lines(sheet: DataFrame, p: Preset | str = AS_WRITTEN,
                         bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
-    """Address lines with the mandate they belong to.
+    """Address lines with the mandate they belong to and their ``line_range``.
 
     Noise cells are nulled, rows without an address line dropped, and each
     remaining line takes the last mandate number at or before it; lines
@@ -48,9 +49,9 @@ def keyed_address_lines(sheet: DataFrame, p: Preset | str = AS_WRITTEN,
     p = to_preset(p)
     rows = null_noise_cells(sheet, p.address_noise).where(F.col("c6").isNotNull())
     filled = fill_nulls(rows, {"mandate_id": "c1"}, partition_by="portfolio_id",
-                        order_by="row_no", direction="forward", bucket_bits=bucket_bits)
+                        order_by="row_no", direction="forward", bucket_bits=bucket_bits, range_column="line_range")
     return (filled.where(F.col("mandate_id").isNotNull())
-            .select("portfolio_id", "row_no", "mandate_id", "c6"))
+            .select("portfolio_id", "row_no", "mandate_id", "c6", "line_range"))
 
 
 def address_book(sheet: DataFrame, p: Preset | str = AS_WRITTEN,
@@ -59,7 +60,7 @@ def address_book(sheet: DataFrame, p: Preset | str = AS_WRITTEN,
     space in sheet order; separate blocks of one mandate merge."""
     lines = keyed_address_lines(sheet, p, bucket_bits)
     return ordered_concat(lines, ["portfolio_id", "mandate_id"], "c6", ["row_no"], " ",
-                          alias="address", bucket_bits=bucket_bits)
+                          alias="address", bucket_bits=bucket_bits, range_column="line_range")
 
 
 # ------------------------------------------------------------------ leases
@@ -154,8 +155,9 @@ def due_today(joined: DataFrame, as_of: Column, p: Preset | str = AS_WRITTEN) ->
 
 def sort_by_end_date(watchlist: DataFrame) -> DataFrame:
     """Watchlist rows numbered per portfolio, latest end date first, then
-    mandate, type, tenant and address (nulls first)."""
-    return rank_by_day(watchlist, ["portfolio_id"], "end_date", TIE_BREAK, rank="rank").select(
+    mandate, type, tenant and address (nulls first). The watchlist is stored, as
+    counting and numbering both read it."""
+    return rank_by_day(store(watchlist, "watchlist"), ["portfolio_id"], "end_date", TIE_BREAK, rank="rank").select(
         *WATCHLIST_COLUMNS, "rank")
 
 

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from bailwatch.jobs import digests, leases
+from bailwatch.jobs import digests, leases, sheet_views
 
 
 def plan_text(df):
@@ -47,3 +47,14 @@ def test_register_scan_reads_only_used_columns(spark, small_tables):
     for schema in schemas:
         names = {f.split(":")[0] for f in schema.split(",")}
         assert names <= {"portfolio_id", "row_no", "c0", "c3", "c17", "c19"}
+
+
+def test_address_lines_move_once_by_mandate(spark, small_tables):
+    text = plan_text(leases.address_book(spark, small_tables))
+    moves = [line for line in text.splitlines() if "hashpartitioning" in line and "mandate_id" in line]
+    assert len(moves) == 1
+
+
+def test_ranking_does_not_rebuild_the_watchlist(spark, small_tables):
+    text = plan_text(sheet_views.sort_by_end_date(spark, small_tables))
+    assert "rank" in text and "register_sheet" not in text and "address_sheet" not in text
