@@ -250,28 +250,37 @@ def suggest_types(train: DataFrame, targets: DataFrame, keys: tuple[str, ...] =
 TYPO_WORD_LETTERS = 5
 
 
-def one_letter_apart(place: Column) -> Column:
-    """Hashes that two folded addresses share when they differ in one word
-    only, and there by a letter missing, added, wrong or moved.
-
-    Each hash stands for the address with one long word given without one of
-    its letters, or whole, to meet a word with one letter more. Numbers are
-    never varied.
-    """
+def varied_words(place: Column) -> Column:
+    """The words of a folded address in which a letter may be wrong, each with a
+    hash of its position and all the other words (``rest``). Numbers are never
+    varied."""
     words = F.split(place, " ")
     each = F.transform(words, lambda word, i: F.struct(
         word.alias("word"),
         F.xxhash64(i, F.concat_ws(" ", F.slice(words, F.lit(1), i)),
                    F.concat_ws(" ", F.slice(words, i + 2, F.size(words)))).alias("rest")))
-    long = F.filter(each, lambda x: x["word"].rlike(rf"^\p{{L}}{{{TYPO_WORD_LETTERS - 1},}}$"))
+    return F.filter(each, lambda x: x["word"].rlike(rf"^\p{{L}}{{{TYPO_WORD_LETTERS - 1},}}$"))
+
+
+def one_letter_apart(word: Column, rest: Column) -> Column:
+    """Hashes that two folded addresses share when they differ in this word
+    only, and there by a letter missing, added, wrong or moved.
+
+    Each hash stands for the address with the word given without one of its
+    letters, or whole, to meet a word with one letter more.
+    """
+    n = F.length(word)
+    left_out = F.sequence(F.lit(0), F.when(n >= TYPO_WORD_LETTERS, n).otherwise(0))
+    return F.array_distinct(F.transform(left_out, lambda i: F.xxhash64(rest, F.concat(
+        F.substr(word, F.lit(1), i - 1), F.substr(word, i + 1)))))
 
-    def without_one(x: Column) -> Column:
-        n = F.length(x["word"])
-        left_out = F.sequence(F.lit(0), F.when(n >= TYPO_WORD_LETTERS, n).otherwise(0))
-        return F.transform(left_out, lambda i: F.xxhash64(x["rest"], F.concat(
-            F.substr(x["word"], F.lit(1), i - 1), F.substr(x["word"], i + 1))))
 
-    return F.array_distinct(F.flatten(F.transform(long, without_one)))
+def words_in_doubt(spellings: DataFrame) -> DataFrame:
+    """``(spelling, word, rest)`` for the words of ``spellings`` (``spelling,
+    folded``) in whose place another address has another word and agrees in all
+    others. Most addresses have none, and only these words need variants."""
+    words = spellings.select("spelling", F.inline(varied_words(F.col("folded"))))
+    return words.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("rest"))).where("_n > 1").drop("_n")
 
 
 def near_duplicate_addresses(book: DataFrame) -> DataFrame:
@@ -286,12 +295,16 @@ def near_duplicate_addresses(book: DataFrame) -> DataFrame:
     """
     entries = store(book.select("portfolio_id", "mandate_id", "address", folded_text("address").alias("folded"))
                     .where("folded != ''").withColumn("spelling", F.xxhash64("folded")), "address_spellings")
-    shared = (entries.select("spelling", "folded").distinct()
-              .select("spelling", F.explode(one_letter_apart(F.col("folded"))).alias("variant"))
+    close = words_in_doubt(entries.select("spelling", "folded").distinct())
+    shared = (close.select("spelling", F.explode(one_letter_apart(F.col("word"), F.col("rest"))).alias("variant"))
               .groupBy("variant").agg(F.collect_set("spelling").alias("alike")).where(F.size("alike") > 1))
     linked = smallest_reachable(shared.select(F.explode("alike").alias("a"), F.array_min("alike").alias("b")))
-    placed = (entries.join(linked, F.col("spelling") == F.col("a"), "left")
-              .withColumn("place", F.coalesce("b", "spelling")).drop("a", "b", "spelling"))
+    every = (entries.join(linked, F.col("spelling") == F.col("a"), "left")
+             .withColumn("place", F.coalesce("b", "spelling")).drop("a", "b", "spelling"))
+    # few places are spelled in several ways: the entries of the others go no further
+    written = F.xxhash64("address")
+    several = every.groupBy("place").agg(F.min(written).alias("_low"), F.max(written).alias("_high")).where("_low < _high")
+    placed = store(every.join(several.select("place"), "place", "left_semi"), "address_places")
     groups = (placed.groupBy("place")
               .agg(F.min("folded").alias("place_key"), F.count(F.lit(1)).alias("n_entries"),
                    F.countDistinct("address").alias("n_spellings"),

@@ -309,3 +309,10 @@ def test_addresses_with_typing_errors_equal_brute_force(spark):
     got = plan.near_duplicate_addresses(book).collect()
     assert {(r.mandate_id, r.place_key, r.n_entries) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_only_addresses_close_to_another_are_varied(spark):
+    # made-up folded addresses
+    places = {1: "12 rue tilleuls 69001 lyon", 2: "12 rue tileuls 69001 lyon", 3: "7 quai lavoir 75011 paris"}
+    found = plan.words_in_doubt(spark.createDataFrame(list(places.items()), "spelling long, folded string")).collect()
+    assert {(r.spelling, r.word) for r in found} == {(1, "tilleuls"), (2, "tileuls")}
