@@ -11,7 +11,9 @@ from bailwatch.functions.dates import as_date
 from bailwatch.jobs import DEFAULT_AS_OF
 from bailwatch.jobs.leases import model
 from bailwatch.operators.components import connected_components
+from bailwatch.operators.joins import spread_join
 from bailwatch.plans import analytics as plan
+from bailwatch.session import store
 
 DEFAULT_TOP_K = 20
 DEFAULT_SAMPLE_FRACTION = 0.01
@@ -82,11 +84,12 @@ def lease_link_groups(leases: DataFrame) -> DataFrame:
     tenants = plan.with_tenant_key(units).select("unit", F.col("tenant_key").alias("key"))
     labels = connected_components(units.select(F.col("unit").alias("node")),
                                   tenants.select(F.col("unit").alias("node"), "key"))
-    labelled = units.join(labels, units["unit"] == labels["node"]).select(
-        "portfolio_id", "row_no", "label")
+    labelled = store(units.join(labels, units["unit"] == labels["node"]).select(
+        "portfolio_id", "row_no", "label"), "lease_labels")
     groups = labelled.groupBy("label").agg(F.min(lease).alias("_first"),
                                            F.count(F.lit(1)).alias("group_size"))
-    return labelled.join(groups, "label").select(
+    # common names can link most leases into one group
+    return spread_join(labelled, groups, "label", ["portfolio_id", "row_no"]).select(
         "portfolio_id", "row_no", F.col("_first.portfolio_id").alias("group_portfolio_id"),
         F.col("_first.row_no").alias("group_row_no"), "group_size")
 

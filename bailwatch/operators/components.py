@@ -16,18 +16,19 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bailwatch.operators.joins import spread_join
 from bailwatch.session import discard, store
 
 _log = logging.getLogger(__name__)
 
 
 def _towards_smallest(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest one, itself included."""
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("n"), F.least("a", "m").alias("m"))
-    return (both.where("b > a").join(least, F.col("a") == F.col("n"))
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+    """Link every larger neighbour of a node to the smallest one, itself included.
+
+    Edges hold the larger node first. The smallest node of a large component
+    has most of its edges, so they are spread."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "b")
+    return spread_join(edges, least, "b", ["a"], "left").select("a", F.coalesce("m", "b").alias("b")).distinct()
 
 
 def _smaller_neighbours(edges: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, node: str = "node
                   .join(ids, "_node").select("_n", "_k"), "component_links")
     # the members of a key are linked through the smallest of them
     hubs = links.groupBy("_k").agg(F.min("_n").alias("b"))
-    found = smallest_reachable(links.join(hubs, "_k").select(F.col("_n").alias("a"), "b"))
+    found = smallest_reachable(spread_join(links, hubs, "_k", ["_n"]).select(F.col("_n").alias("a"), "b"))
     discard(links)
     return (ids.join(found, F.col("_n") == F.col("a"), "left")
             .select(F.col("_node").alias(node), F.coalesce("b", "_n").alias("label")))
