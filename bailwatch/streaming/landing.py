@@ -5,7 +5,7 @@ folder, or a stream of stored file listings). Each micro-batch adds its
 classified workbooks to a catalog and rebuilds the portfolios it touched:
 per portfolio and kind the workbook with the latest modification time is
 chosen (ties to the smallest path), decoded, rebuilt and rendered, and the
-portfolio's message partition is replaced. A file older than the one in use
+portfolio's message is replaced. A file older than the one in use
 leaves the choice, and so the message, unchanged; a portfolio still missing
 a workbook keeps no message. The stream's checkpoint records which files
 were taken, so a restart neither repeats nor loses one.
@@ -96,7 +96,7 @@ class LandingMessages:
             run = LandingRun(self.spark, files, self.preset, choose=wb.latest_matching,
                              scratch_dir=f"{self.root}/scans/batch={batch_id}")
             messages = run.messages(self.as_of, self.sender, self.recipient)
-            state.replace_portfolios(messages.select(*OUTBOX_COLUMNS), touched, self.result_path)
+            state.replace_portfolios(messages.select(*OUTBOX_COLUMNS), touched, self.result_path, self.buckets)
 
     def start(self, files_stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (files_stream.writeStream.foreachBatch(self.process)

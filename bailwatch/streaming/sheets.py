@@ -4,11 +4,11 @@ Address and register rows arrive as append-only streams, in any order and
 possibly twice. Rebuilding a portfolio needs all of its rows (fills run in
 sheet order, a bad date rejects the whole portfolio), so each micro-batch
 appends its rows to a row store and rebuilds only the portfolios it
-touched, from their stored rows, replacing their watchlist partitions.
+touched, from their stored rows, replacing their rows of the watchlist.
 Copies of a row collapse in the rebuild, which treats rows equal in
 ``(portfolio_id, row_no)`` as one. The stream's checkpoint records which
 source files were taken; a batch replayed after a restart writes its own
-folder of the store and the same partitions again.
+folder of the store and the same watchlist rows again.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ class SheetWatchlist:
         address = rows.where(F.col("sheet") == ADDRESS).select(*ADDRESS_COLUMNS)
         register = rows.where(F.col("sheet") == REGISTER).select(*REGISTER_COLUMNS)
         watchlist = LeaseModel(address, register, self.preset).watchlist(as_date(self.as_of))
-        state.replace_portfolios(watchlist, touched, self.result_path)
+        state.replace_portfolios(watchlist, touched, self.result_path, self.buckets)
 
     def start(self, address_stream: DataFrame, register_stream: DataFrame,
               available_now: bool = True) -> StreamingQuery:

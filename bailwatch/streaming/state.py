@@ -1,10 +1,11 @@
 """Per-portfolio result tables kept current by streaming micro-batches.
 
-A stream batch recomputes the portfolios it touched and replaces their
-partitions of a result table partitioned by ``portfolio_id`` (dynamic
-overwrite). Each touched portfolio also gets one marker row, so a portfolio
-whose result became empty still replaces its old rows. Replaying a batch
-after a restart writes the same partitions again, so the table ends the same.
+A result table is cut into a fixed number of folders by a hash of the portfolio.
+A stream batch recomputes the portfolios it touched and writes their folders
+again (dynamic overwrite), with the stored rows of the other portfolios in them.
+The number of files so depends on the buckets, not on the portfolios. Replaying
+a batch after a restart puts the same rows in place again, so the table ends the
+same.
 """
 
 from __future__ import annotations
@@ -17,32 +18,37 @@ IS_ROW = "_is_row"
 PARTITION = "portfolio_id"
 
 
-def replace_portfolios(result: DataFrame, touched: DataFrame, path: str) -> None:
-    """Write ``result`` for the portfolios of ``touched``, replacing each of
-    their partitions under ``path`` even when its result is empty."""
-    rows = result.withColumn(IS_ROW, F.lit(True))
-    markers = touched.select(PARTITION).distinct()
-    for name, dtype in result.dtypes:
-        if name != PARTITION:
-            markers = markers.withColumn(name, F.lit(None).cast(dtype))
-    markers = markers.withColumn(IS_ROW, F.lit(False))
-    (rows.unionByName(markers)
-         .hint("rebalance", PARTITION)  # small portfolios share a task, a large one is split
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table as stored, marker rows included; empty before the first batch has written any."""
+    full = f"{schema}, {IS_ROW} boolean, _bucket int"
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def replace_portfolios(result: DataFrame, touched: DataFrame, path: str, buckets: int) -> None:
+    """Put ``result`` in place of the rows that the portfolios of ``touched``
+    have under ``path``, also where it has none for them."""
+    spark, schema = result.sparkSession, ", ".join(f"`{name}` {dtype}" for name, dtype in result.dtypes)
+    ids = touched.select(PARTITION).distinct()
+    marked = ids.select(bucket_of(F.col(PARTITION), buckets).alias("_bucket")).distinct()
+    others = (_stored(spark, path, schema).where(F.col(IS_ROW))
+              .join(F.broadcast(marked), "_bucket", "left_semi").join(ids, PARTITION, "left_anti"))
+    rows = result.withColumns({IS_ROW: F.lit(True), "_bucket": bucket_of(F.col(PARTITION), buckets)})
+    # one row without content for each bucket, so that an emptied one is replaced too
+    markers = marked.withColumn(IS_ROW, F.lit(False))
+    (rows.unionByName(others).unionByName(markers, allowMissingColumns=True)
+         .hint("rebalance", "_bucket")  # small buckets share a task, a large one is split
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION)
+         .partitionBy("_bucket")
          .parquet(path))
 
 
 def read_current(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
-    """The stored result rows, without the marker rows; empty before the
-    first batch has written any."""
-    full = f"{schema}, {IS_ROW} boolean"
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        df = spark.createDataFrame([], full)
-    return df.where(F.col(IS_ROW)).select(*columns)
+    """The stored result rows, without the marker rows."""
+    return _stored(spark, path, schema).where(F.col(IS_ROW)).select(*columns)
 
 
 def bucket_of(key, buckets: int):

@@ -14,7 +14,7 @@ from bailwatch.jobs.leases import model
 from bailwatch.jobs.workbooks import LandingRun
 from bailwatch.sources import workbooks as wb
 from bailwatch.sources.sheets import SheetTables
-from bailwatch.streaming import landing, sheets
+from bailwatch.streaming import landing, sheets, state
 
 
 def land(df, folder: Path, name: str, staging: Path) -> None:
@@ -122,3 +122,24 @@ def test_replayed_batch_replaces_its_rows(spark, small_tables, tmp_path):
     watch.process(batch, 0)
     assert watch.stored_rows().count() == batch.count()
     assert rows(watch.current()) == first == rows(model(spark, small_tables).watchlist(as_date(DEFAULT_AS_OF)))
+
+
+def test_a_batch_replaces_only_its_portfolios(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def put(rows, touched):
+        state.replace_portfolios(spark.createDataFrame(rows, "portfolio_id string, n int"),
+                                 spark.createDataFrame([(p,) for p in touched], "portfolio_id string"), path, 2)
+        return rows_of(state.read_current(spark, path, "portfolio_id string, n int", ["portfolio_id", "n"]))
+
+    def rows_of(df):
+        return sorted(map(tuple, df.collect()))
+
+    names = [f"agency {i}" for i in range(20)]
+    first = [(name, i) for i, name in enumerate(names)]
+    assert put(first, names) == sorted(first)
+    # a changed portfolio, an emptied one and a new one
+    assert put([("agency 3", 30), ("new", 1)], ["agency 3", "agency 4", "new"]) == sorted(
+        [r for r in first if r[0] not in ("agency 3", "agency 4")] + [("agency 3", 30), ("new", 1)])
+    assert put([], [*names, "new"]) == []
+    assert len(list((tmp_path / "table").glob("*=*"))) <= 2
