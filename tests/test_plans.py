@@ -8,7 +8,9 @@ import re
 
 import pytest
 
-from bailwatch.jobs import digests, leases, sheet_views
+from bailwatch.functions.dates import as_date
+from bailwatch.jobs import DEFAULT_AS_OF, digests, leases, sheet_views
+from bailwatch.plans import digest
 
 
 def plan_text(df):
@@ -58,3 +60,9 @@ def test_address_lines_move_once_by_mandate(spark, small_tables):
 def test_ranking_does_not_rebuild_the_watchlist(spark, small_tables):
     text = plan_text(sheet_views.sort_by_end_date(spark, small_tables))
     assert "rank" in text and "register_sheet" not in text and "address_sheet" not in text
+
+
+def test_message_parts_do_not_rebuild_the_leases(spark, small_tables):
+    m, provenance = digests._inputs(spark, small_tables, "as_written")
+    text = plan_text(digest.message_parts(m.joined(), provenance, m.rejected(), as_date(DEFAULT_AS_OF), "a@b.c", "d@e.f", 5000))
+    assert "provenance" in text and "address_sheet" not in text
