@@ -175,18 +175,30 @@ def test_common_shingles_form_no_candidate_groups(spark, documents, monkeypatch)
     assert found == {**{i: i for i in range(80)}, **{80 + i: i for i in range(10)}, 90: 90, 91: 90}
 
 
-def test_finished_steps_leave_no_shuffle_files(spark):
+def _shuffle_files(spark):
     blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    names = blocks.getAllFiles().mkString("|").split("|")
+    return {name for name in names if "shuffle_" in name and name.endswith(".data")}
 
-    def shuffle_files():
-        names = blocks.getAllFiles().mkString("|").split("|")
-        return {name for name in names if "shuffle_" in name and name.endswith(".data")}
 
-    before = shuffle_files()
-    assert len(session.store(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").collect()) == 7
-    assert shuffle_files() - before
+def _left_after_release(spark, before):
     session.release_shuffles(spark)
     deadline = time.monotonic() + 20
-    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+    while (left := _shuffle_files(spark) - before) and time.monotonic() < deadline:
         time.sleep(0.1)
-    assert not left
+    return left
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    assert len(session.store(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").collect()) == 7
+    assert _shuffle_files(spark) - before
+    assert not _left_after_release(spark, before)
+
+
+def test_the_latest_step_leaves_no_shuffle_files(spark):
+    session.release_shuffles(spark)
+    before = _shuffle_files(spark)
+    session.store(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert _shuffle_files(spark) - before
+    assert not _left_after_release(spark, before)
