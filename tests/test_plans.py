@@ -3,6 +3,7 @@ partitioned, no fill over an unbounded-following frame, and the scans read
 only the columns they use."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -66,3 +67,31 @@ def test_message_parts_do_not_rebuild_the_leases(spark, small_tables):
     m, provenance = digests._inputs(spark, small_tables, "as_written")
     text = plan_text(digest.message_parts(m.joined(), provenance, m.rejected(), as_date(DEFAULT_AS_OF), "a@b.c", "d@e.f", 5000))
     assert "provenance" in text and "address_sheet" not in text
+
+
+def _joined_leases(spark):
+    # made-up leases: one ended long ago, one whose commercial notice date falls within the days below
+    rows = [("agency", "101", "1", "Tenant A", "1 rue Haute", dt.date(2015, 1, 31)),
+            ("agency", "102", "4", "Tenant B", "2 rue Haute", dt.date(2015, 1, 31)),
+            ("agency", "103", "1", "Tenant C", "3 rue Haute", dt.date(2025, 6, 3) - dt.timedelta(days=913)),
+            ("agency", "104", "1", "Tenant D", "4 rue Haute", dt.date(2025, 9, 1))]
+    return spark.createDataFrame(rows, "portfolio_id string, mandate_id string, type_code string, tenant string, "
+                                       "address string, end_date date")
+
+
+def test_a_range_of_days_holds_one_message_of_a_portfolio_at_a_time(spark):
+    provenance = spark.createDataFrame([("agency", "made-up.xlsx", dt.date(2025, 6, 1))],
+                                       "portfolio_id string, source_path string, source_date date")
+    rejected = spark.createDataFrame([], "portfolio_id string")
+    days = [as_date(dt.date(2025, 6, d)) for d in (2, 4)]
+    text = plan_text(digest.digest_range(_joined_leases(spark), provenance, rejected, *days, "a@b.c", "d@e.f"))
+    generated = [part for part in text.split("\n\n") if re.search(r"^\(\d+\) Generate", part, re.M)]
+    assert generated
+    assert not any("texts#" in part for part in generated)
+
+
+def test_a_range_of_days_keeps_only_the_texts_it_shows(spark):
+    days = [as_date(dt.date(2025, 6, d)) for d in (2, 4)]
+    (found,) = digest.end_date_texts(_joined_leases(spark), *days).collect()
+    shown = [(t.watch_all is not None, t.watch_std is not None) for t in found.texts]
+    assert shown == [(False, True), (True, True), (True, False)]
