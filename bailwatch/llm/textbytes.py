@@ -67,11 +67,11 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def row_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``BLOCK_BYTES``, or one longer row."""
+def row_blocks(offsets: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``block_bytes``, or one longer row."""
     row, rows = 0, len(offsets) - 1
     while row < rows:
-        end = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
         end = min(max(end, row + 1), rows)
         yield row, end
         row = end

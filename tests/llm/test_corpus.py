@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,24 @@ def test_token_counts_equal_the_library(documents):
     assert [r["n_bytes"] for r in got] == [len((t or "").encode()) for t in texts]
 
 
+def test_pretokens_are_counted_together(tmp_path, monkeypatch):
+    """Only a very long pretoken is merged on its own; the others give the same counts as if they were."""
+    merges = ["a b", "b a", "ab a", "Ġ a", "a a", "aba b", "Ġa b", "c c", "cc c"]
+    path = tmp_path / "merges.json"
+    path.write_text(json.dumps({"model": {"merges": merges}, "added_tokens": [{"content": "<end>"}]}))
+    counter = token_counts.TokenCounter(str(path))
+    pick = random.Random(12)
+    words = [" " * pick.randint(0, 1) + "".join(pick.choices("abc", k=pick.randint(1, 64 - 1))) for _ in range(500)]
+    expected = [counter.count_pretoken(w.encode()) for w in words]
+    alone = []
+    count_pretoken = counter.count_pretoken
+    monkeypatch.setattr(counter, "count_pretoken", lambda p: alone.append(p) or count_pretoken(p))
+    assert counter.count(pa.array(words)).tolist() == expected
+    assert alone == []
+    assert counter.count(pa.array(["ab" * 100, None, "", "ab<end>ab", "<end>"])).tolist() == [count_pretoken(b"ab" * 100), 0, 0, 3, 1]
+    assert alone == [b"ab" * 100]
+
+
 def test_chats_read_back_exactly(spark):
     # made up to imitate the template's control strings
     parts = ["</s>", "<s>", "[INST]", "[/INST]", "\\", "[\\INST]", "<\\\\s>", "\n", "user", "é", "[", "/"]
