@@ -42,10 +42,9 @@ def ngrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     """The n-grams of lower-cased texts, in blocks of rows: first row, last
     row (exclusive), n-grams as integers, and where each row's begin. Anything
     but letters counts as a space; n-grams starting with two are left out."""
-    data, offsets = text_buffers(pc.utf8_lower(texts))
-    for first, last in row_blocks(offsets):
-        letters = _LETTERS[data[offsets[first]:offsets[last]]]
-        at = offsets[first:last + 1] - offsets[first]
+    for first, last in row_blocks(text_buffers(texts)[1]):
+        data, at = text_buffers(pc.utf8_lower(texts.slice(first, last - first)))
+        letters = _LETTERS[data]
         if len(letters) < GRAM_BYTES:
             yield first, last, np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64)
             continue
@@ -126,11 +125,11 @@ def learn_filters(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
             languages = batch.column("lang")
             for language in languages.unique().to_pylist():
                 texts = batch.column("text").filter(pc.equal(languages, language))
-                found = [g for _, _, g, _ in ngrams(texts)]
-                grams, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(n)],
-                    ["lang", "gram", "n"])
+                for _, _, found, _ in ngrams(texts):
+                    grams, n = np.unique(found, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(n)],
+                        ["lang", "gram", "n"])
 
     grams = sample.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
     grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bailwatch.llm import (chat_format, html_text, language_id, license_scan, mixing, packing, token_counts,
                            vector_search)
+from bailwatch.llm.textbytes import BLOCK_BYTES
 
 
 def _targets(sizes, passes=3):
@@ -173,6 +174,17 @@ def test_pretokens_are_counted_together(tmp_path, monkeypatch):
     assert alone == [b"ab" * 100]
 
 
+def test_ngrams_lower_one_block_of_texts_at_a_time(monkeypatch):
+    texts = pa.array(["Élan vital " * 3000, None, "", "ab"] * 40)
+    lowered, lower = [], language_id.pc.utf8_lower
+    monkeypatch.setattr(language_id.pc, "utf8_lower", lambda t: lowered.append(sum(len((x or "").encode()) for x in t.to_pylist())) or lower(t))
+    blocks = list(language_id.ngrams(texts))
+    assert max(lowered) <= BLOCK_BYTES
+    assert [b[0] for b in blocks] == [0] + [b[1] for b in blocks[:-1]] and blocks[-1][1] == len(texts)
+    alone = [g for i in range(len(texts)) for _, _, g, _ in language_id.ngrams(texts.slice(i, 1))]
+    assert np.array_equal(np.concatenate([b[2] for b in blocks]), np.concatenate(alone))
+
+
 def test_chats_read_back_exactly(spark):
     # made up to imitate the template's control strings
     parts = ["</s>", "<s>", "[INST]", "[/INST]", "\\", "[\\INST]", "<\\\\s>", "\n", "user", "é", "[", "/"]
